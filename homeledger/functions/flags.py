@@ -7,6 +7,8 @@ none of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,27 +51,34 @@ def outside_box(lat: Column, lon: Column, box: dict[str, float]) -> Column:
     )
 
 
-def _date(col: str, typed: bool) -> Column:
-    return F.col(col) if typed else parse_date(F.col(col))
-
-
-def quality_flag_columns(dates_typed: bool = False) -> dict[str, Column]:
+def quality_flag_columns(dates_typed: bool = False, available: Iterable[str] | None = None) -> dict[str, Column]:
     """The twelve flags as named boolean columns.
 
     ``dates_typed`` says whether the date columns are already timestamps;
-    otherwise they are parsed from text here.
+    otherwise they are parsed from text here. When ``available`` names the
+    table's columns, an absent operand counts as null, so its flag is false.
     """
-    close = _date("CloseDate", dates_typed)
-    listed = _date("ListingContractDate", dates_typed)
-    purchase = _date("PurchaseContractDate", dates_typed)
-    lat = F.col("Latitude")
-    lon = F.col("Longitude")
+    present = None if available is None else set(available)
+
+    def num(name: str) -> Column:
+        return F.col(name) if present is None or name in present else F.lit(None).cast("double")
+
+    def date(name: str) -> Column:
+        if present is not None and name not in present:
+            return F.lit(None).cast("timestamp_ntz")
+        return F.col(name) if dates_typed else parse_date(F.col(name))
+
+    close = date("CloseDate")
+    listed = date("ListingContractDate")
+    purchase = date("PurchaseContractDate")
+    lat = num("Latitude")
+    lon = num("Longitude")
     return {
-        "invalid_closeprice_flag": as_flag(F.col("ClosePrice") <= 0),
-        "invalid_livingarea_flag": as_flag(F.col("LivingArea") <= 0),
-        "invalid_dom_flag": as_flag(F.col("DaysOnMarket") < 0),
-        "invalid_bedrooms_flag": as_flag(F.col("BedroomsTotal") < 0),
-        "invalid_bathrooms_flag": as_flag(F.col("BathroomsTotalInteger") < 0),
+        "invalid_closeprice_flag": as_flag(num("ClosePrice") <= 0),
+        "invalid_livingarea_flag": as_flag(num("LivingArea") <= 0),
+        "invalid_dom_flag": as_flag(num("DaysOnMarket") < 0),
+        "invalid_bedrooms_flag": as_flag(num("BedroomsTotal") < 0),
+        "invalid_bathrooms_flag": as_flag(num("BathroomsTotalInteger") < 0),
         "listing_after_close_flag": as_flag(listed > close),
         "purchase_after_close_flag": as_flag(purchase > close),
         "negative_timeline_flag": as_flag(purchase < listed),

@@ -23,12 +23,12 @@ from homeledger.schema import COPY_SUFFIX, DATE_COLUMNS, SPARSE_THRESHOLD_PCT, F
 
 def add_quality_flags(df: DataFrame, dates_typed: bool = False) -> DataFrame:
     """Append the twelve never-null boolean flags."""
-    return df.withColumns(quality_flag_columns(dates_typed))
+    return df.withColumns(quality_flag_columns(dates_typed, df.columns))
 
 
 def quality_flags(df: DataFrame, keys: Sequence[str] = ("source_file", "ListingKey")) -> DataFrame:
     """The twelve flags of every row with its identifying columns."""
-    flags = quality_flag_columns(dates_typed=False)
+    flags = quality_flag_columns(dates_typed=False, available=df.columns)
     return df.select(*keys, *[flags[name].alias(name) for name in FLAG_NAMES])
 
 

@@ -66,7 +66,7 @@ def start_rate_enrichment_stream(
 
 def flag_counts_stream(stream: DataFrame) -> DataFrame:
     """Running true counts of the twelve flags over the residential rows of a stream (one state row)."""
-    flags = quality_flag_columns(dates_typed=False)
+    flags = quality_flag_columns(dates_typed=False, available=stream.columns)
     return residential(stream).agg(*[F.count_if(flags[name]).alias(name) for name in FLAG_NAMES])
 
 
