@@ -127,28 +127,32 @@ def repeated_rows(df: DataFrame, key: str = "ListingKey") -> DataFrame:
     ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("copies"), "distinct_keys", "repeated_keys")
 
 
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++), with exact non-null counts.
-
-    Negative zero is folded into zero first so doubles are counted by value.
+def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column, with exact non-null counts.
+
+    Every value becomes a 64-bit hash in one long (column, hash) stream, so
+    each column needs a single HyperLogLog sketch (``2^lg_config_k`` buckets,
+    about 0.8% relative error at the default), combined on every task before
+    a shuffle of one compact sketch per column and task. Negative zero is
+    folded into zero first so doubles are counted by value.
     """
     types = dict(df.dtypes)
 
-    def norm(c, name):
+    def hashed(name: str):
+        c = F.col(f"`{name}`")
         if types[name] in ("double", "float"):
-            return F.when(c == 0, F.lit(0.0)).otherwise(c)
-        return c
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        return F.when(c.isNotNull(), F.xxhash64(c))
 
-    aggs = []
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        aggs += [F.count(c).alias(f"n{i}"), F.approx_count_distinct(norm(c, name), rsd).alias(f"d{i}")]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(F.lit(name).alias("column"), F.col(f"n{i}").alias("non_null"), F.col(f"d{i}").cast("double").alias("distinct_estimate"))
-        for i, name in enumerate(df.columns)
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(name).alias("column"), hashed(name).alias("h")) for name in df.columns]
+    long = df.select(F.inline(F.array(*structs)))
+    counts = long.groupBy("column").agg(
+        F.count("h").alias("non_null"), F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("distinct_estimate")
+    )
+    order = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(df.columns)], "position int, column string")
+    return F.broadcast(order).join(counts, "column", "left").orderBy("position").select(
+        "column", F.coalesce("non_null", F.lit(0)).alias("non_null"), F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
+    )
 
 
 def null_share_row(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, float | None]:

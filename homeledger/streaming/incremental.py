@@ -37,7 +37,7 @@ def ingest_new_files(
     table_dir: str,
     manifest_dir: str,
     keep: Callable[[DataFrame], DataFrame] = residential,
-    files_per_commit: int = 8,
+    files_per_commit: int = 32,
     file_column: str = "source_file",
 ) -> list[str]:
     """Append the kept rows of every landed file not yet in the manifest; return the files taken.
