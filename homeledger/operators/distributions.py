@@ -1,10 +1,13 @@
 """Numeric distributions of the key fields.
 
 Quantiles are exact and linearly interpolated at position ``p * (n - 1)`` of
-the sorted non-null values (``percentile``/``median``). They aggregate
-partially on each task and merge per column, holding one count per distinct
-value, not per row. For very high cardinality the ``approx_*`` variants use
-``percentile_approx`` with bounded memory.
+the sorted non-null values. Rows are first counted per (group, value): that
+aggregate combines on every task and shuffles on the pair, so a group holding
+a third of all rows is spread over every reducer. The percentile of each
+group then runs over those counts as frequencies, and its state holds one
+entry per distinct value of the group, however many rows or tasks fed it.
+For very high cardinality the ``approx_*`` variants use ``percentile_approx``
+with fixed memory per group.
 
 Reports that need per-column constants first (fences, bins, bandwidths)
 compute a small statistics table with exactly one row per column, broadcast
@@ -31,9 +34,35 @@ def _num(c: Column) -> Column:
     return c.cast("double")
 
 
+def exact_percentiles(long: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value") -> DataFrame:
+    """Exact percentiles of ``value`` per group of ``keys``, computed from value counts.
+
+    Returns the keys, ``rows`` (all rows of the group), ``n`` (non-null
+    values) and ``q``, the array of percentiles at ``levels`` (null when
+    ``n`` is 0). Groups are those present in ``long``.
+    """
+    v = F.col(value)
+    counts = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    return counts.groupBy(*keys).agg(
+        F.sum("_cnt").alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("_cnt"))), F.lit(0)).alias("n"),
+        F.percentile(v, list(levels), F.col("_cnt")).alias("q"),
+    )
+
+
+def column_percentiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """``exact_percentiles`` of every listed column, one row per column that the table has rows for."""
+    return exact_percentiles(values_long(df, columns), ["column"], levels)
+
+
+def _with_all_columns(spark_df: DataFrame, columns: Sequence[str], per_column: DataFrame) -> DataFrame:
+    names = spark_df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "_pos int, column string")
+    return F.broadcast(names).join(per_column, "column", "left").orderBy("_pos").drop("_pos")
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per column."""
-    return wide_to_long(
+    moments = wide_to_long(
         df,
         columns,
         {
@@ -42,39 +71,30 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "std": lambda c: F.stddev_samp(_num(c)),
             "min": lambda c: F.min(_num(c)),
             "max": lambda c: F.max(_num(c)),
-            "q": lambda c: F.percentile(_num(c), [0.25, 0.5, 0.75]),
-        },
-        fields={
-            "n": lambda get: get("n"),
-            "mean": lambda get: get("mean"),
-            "std": lambda get: get("std"),
-            "min": lambda get: get("min"),
-            "q25": lambda get: get("q")[0],
-            "q50": lambda get: get("q")[1],
-            "q75": lambda get: get("q")[2],
-            "max": lambda get: get("max"),
         },
     )
+    quartiles = column_percentiles(df, columns, [0.25, 0.5, 0.75]).select("column", "q")
+    out = moments.join(quartiles, "column", "left")
+    return _with_all_columns(df, columns, out).select(
+        "column",
+        "n",
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].alias("q25"),
+        F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"),
+        "max",
+    )
 
 
 def percentile_summary(
     df: DataFrame, columns: Sequence[str], levels: Sequence[float] = SUMMARY_LEVELS, names: Sequence[str] = SUMMARY_NAMES
 ) -> DataFrame:
-    """Min, the given percentiles and max per column, exact."""
-    fields = {"min": lambda get: get("min")}
-    for i, name in enumerate(names):
-        fields[name] = (lambda i: lambda get: get("q")[i])(i)
-    fields["max"] = lambda get: get("max")
-    return wide_to_long(
-        df,
-        columns,
-        {
-            "min": lambda c: F.min(_num(c)),
-            "max": lambda c: F.max(_num(c)),
-            "q": lambda c: F.percentile(_num(c), list(levels)),
-        },
-        fields=fields,
-    )
+    """Min, the given percentiles and max per column, exact (min and max are the 0th and 100th percentiles)."""
+    q = column_percentiles(df, columns, [0.0, *levels, 1.0]).select("column", "q")
+    picks = [F.col("q")[0].alias("min")] + [F.col("q")[i + 1].alias(name) for i, name in enumerate(names)]
+    return _with_all_columns(df, columns, q).select("column", *picks, F.col("q")[len(levels) + 1].alias("max"))
 
 
 def approx_percentile_summary(
@@ -105,24 +125,15 @@ def approx_percentile_summary(
 def mean_and_median(df: DataFrame, column: str) -> DataFrame:
     """Count, mean and exact median of one column, nulls skipped."""
     c = _num(F.col(column))
-    return df.agg(F.count(c).alias("n"), F.avg(c).alias("mean"), F.median(c).alias("median"))
+    mean = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean")).withColumn("_k", F.lit(1))
+    median = exact_percentiles(df.select(c.alias("value")), [], [0.5]).select(F.col("q")[0].alias("median"), F.lit(1).alias("_k"))
+    return mean.join(median, "_k", "left").select("n", "mean", "median")
 
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Per column: rows (nulls included), n, q1, median, q3, iqr and the fences at ``k * iqr``."""
-    stats = wide_to_long(
-        df,
-        columns,
-        {"n": lambda c: F.count(c), "q": lambda c: F.percentile(_num(c), [0.25, 0.5, 0.75])},
-        fields={
-            "rows": lambda get: get("rows"),
-            "n": lambda get: get("n"),
-            "q1": lambda get: get("q")[0],
-            "median": lambda get: get("q")[1],
-            "q3": lambda get: get("q")[2],
-        },
-        extra={"rows": F.count(F.lit(1))},
-    )
+    q = column_percentiles(df, columns, [0.25, 0.5, 0.75])
+    stats = q.select("column", "rows", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return stats.select(
         "column",
@@ -187,7 +198,7 @@ def outlier_rows(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     The fences are a scalar subquery that Catalyst plans once beside the scan.
     """
     c = _num(F.col(column))
-    q = df.agg(F.percentile(c, [0.25, 0.75]).alias("q"))
+    q = exact_percentiles(df.select(c.alias("value")), [], [0.25, 0.75])
     fences = q.select(
         F.struct(
             (F.col("q")[0] - F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
@@ -212,7 +223,7 @@ def suspicious_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _histogram_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    stats = wide_to_long(
+    moments = wide_to_long(
         df,
         columns,
         {
@@ -220,16 +231,10 @@ def _histogram_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "min": lambda c: F.min(_num(c)),
             "max": lambda c: F.max(_num(c)),
             "mean": lambda c: F.avg(_num(c)),
-            "q": lambda c: F.percentile(_num(c), [0.25, 0.75]),
-        },
-        fields={
-            "n": lambda get: get("n"),
-            "min": lambda get: get("min"),
-            "max": lambda get: get("max"),
-            "mean": lambda get: get("mean"),
-            "iqr": lambda get: get("q")[1] - get("q")[0],
         },
     ).filter(F.col("n") > 0)
+    quartiles = column_percentiles(df, columns, [0.25, 0.75]).select("column", (F.col("q")[1] - F.col("q")[0]).alias("iqr"))
+    stats = moments.join(quartiles, "column")
     n = F.col("n").cast("double")
     r = F.col("max") - F.col("min")
     width = F.least(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.dates import month_key, parse_date
 from homeledger.functions.numbers import percent
+from homeledger.operators.distributions import exact_percentiles
 from homeledger.schema import MONTH_KEY, RATE_COLUMN
 
 
@@ -65,14 +66,17 @@ def grouped_median(
 ) -> DataFrame:
     """Count and median of ``value`` per non-null ``key``.
 
-    Exact by default. Partial aggregation runs on every task before the
-    shuffle, so a county holding a large share of rows arrives at its reducer
-    as per-task value counts, not as rows. ``approximate`` bounds memory per
-    group with ``percentile_approx``.
+    Exact by default: rows are counted per (key, value) first, so a county
+    holding a large share of rows is spread over every reducer, and its
+    median runs over one entry per distinct price. ``approximate`` bounds the
+    memory per group with ``percentile_approx``.
     """
     v = F.col(value).cast("double")
-    med = F.percentile_approx(v, 0.5, accuracy) if approximate else F.median(v)
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(v).alias("n"), med.alias(name))
+    keyed = df.filter(F.col(key).isNotNull())
+    if approximate:
+        return keyed.groupBy(key).agg(F.count(v).alias("n"), F.percentile_approx(v, 0.5, accuracy).alias(name))
+    q = exact_percentiles(keyed.select(key, v.alias("value")), [key], [0.5])
+    return q.select(key, "n", F.col("q")[0].alias(name))
 
 
 def top_k(df: DataFrame, value: str, key: str, k: int = 10) -> DataFrame:
@@ -86,11 +90,8 @@ def top_k(df: DataFrame, value: str, key: str, k: int = 10) -> DataFrame:
 def county_days_on_market(df: DataFrame, key: str = "CountyOrParish") -> DataFrame:
     """Rows, non-null days on market and their median per non-null county."""
     dom = F.col("DaysOnMarket").cast("double")
-    return (
-        df.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("rows"), F.count(dom).alias("n"), F.median(dom).alias("median_dom"))
-    )
+    q = exact_percentiles(df.filter(F.col(key).isNotNull()).select(key, dom.alias("value")), [key], [0.5])
+    return q.select(key, "rows", "n", F.col("q")[0].alias("median_dom"))
 
 
 def monthly_median_with_rate(df: DataFrame, date_column: str, price: str, monthly_rates: DataFrame) -> DataFrame:
@@ -100,8 +101,7 @@ def monthly_median_with_rate(df: DataFrame, date_column: str, price: str, monthl
     joined to the broadcast rate series, rather than joining every row.
     """
     keyed = df.withColumn(MONTH_KEY, month_key(parse_date(date_column))).filter(F.col(MONTH_KEY).isNotNull())
-    per_month = keyed.groupBy(MONTH_KEY).agg(
-        F.count(F.lit(1)).alias("rows"), F.median(F.col(price).cast("double")).alias("median_price")
-    )
+    q = exact_percentiles(keyed.select(MONTH_KEY, F.col(price).cast("double").alias("value")), [MONTH_KEY], [0.5])
+    per_month = q.select(MONTH_KEY, "rows", F.col("q")[0].alias("median_price"))
     rates = F.broadcast(monthly_rates.select(MONTH_KEY, RATE_COLUMN))
     return per_month.join(rates, MONTH_KEY, "left").select(MONTH_KEY, "rows", "median_price", RATE_COLUMN)
