@@ -51,13 +51,20 @@ def outside_box(lat: Column, lon: Column, box: dict[str, float]) -> Column:
     )
 
 
-def quality_flag_columns(dates_typed: bool = False, available: Iterable[str] | None = None) -> dict[str, Column]:
+def quality_flag_columns(
+    dates_typed: bool = False, available: Iterable[str] | None = None, geo_variant: str = "regional"
+) -> dict[str, Column]:
     """The twelve flags as named boolean columns.
 
     ``dates_typed`` says whether the date columns are already timestamps;
     otherwise they are parsed from text here. When ``available`` names the
     table's columns, an absent operand counts as null, so its flag is false.
+    ``geo_variant="strict"`` replaces the loose regional box with two checks:
+    ``out_of_state_flag`` (the tighter in-state box) and an
+    ``implausible_coord_flag`` that marks points not on Earth.
     """
+    if geo_variant not in ("regional", "strict"):
+        raise ValueError(f"unknown geo_variant {geo_variant!r}")
     present = None if available is None else set(available)
 
     def num(name: str) -> Column:
@@ -85,7 +92,11 @@ def quality_flag_columns(dates_typed: bool = False, available: Iterable[str] | N
         "missing_coord_flag": as_flag(lat.isNull() | lon.isNull()),
         "zero_coord_flag": as_flag((lat == 0) | (lon == 0)),
         "positive_longitude_flag": as_flag(lon > 0),
-        "implausible_coord_flag": outside_box(lat, lon, LOOSE_BOX),
+        **(
+            {"implausible_coord_flag": outside_box(lat, lon, LOOSE_BOX)}
+            if geo_variant == "regional"
+            else {"out_of_state_flag": outside_box(lat, lon, TIGHT_BOX), "implausible_coord_flag": outside_box(lat, lon, EARTH_BOX)}
+        ),
     }
 
 

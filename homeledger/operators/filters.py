@@ -49,6 +49,27 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df
 
 
+def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union all rows by column name; a column absent from a frame is null there and duplicates stay."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def preview_head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the given order (nulls first), as a top-k rather than a full sort."""
+    return df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)
+
+
+def preview_tail(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The last ``n`` rows in the given order, returned in ascending order."""
+    last = df.orderBy(*[F.desc_nulls_last(c) for c in order_by]).limit(n)
+    return last.orderBy(*[F.asc_nulls_first(c) for c in order_by])
+
+
 def filter_by_comparison(df: DataFrame, left: str, op: str, right: str) -> DataFrame:
     """Keep rows where ``left op right`` holds; a null on either side excludes the row."""
     if op not in _COMPARISONS:

@@ -21,9 +21,9 @@ from homeledger.functions.numbers import percent
 from homeledger.schema import COPY_SUFFIX, DATE_COLUMNS, SPARSE_THRESHOLD_PCT, Feed
 
 
-def add_quality_flags(df: DataFrame, dates_typed: bool = False) -> DataFrame:
-    """Append the twelve never-null boolean flags."""
-    return df.withColumns(quality_flag_columns(dates_typed, df.columns))
+def add_quality_flags(df: DataFrame, dates_typed: bool = False, geo_variant: str = "regional") -> DataFrame:
+    """Append the never-null boolean flags (twelve, or thirteen with ``geo_variant="strict"``)."""
+    return df.withColumns(quality_flag_columns(dates_typed, df.columns, geo_variant))
 
 
 def quality_flags(df: DataFrame, keys: Sequence[str] = ("source_file", "ListingKey")) -> DataFrame:
@@ -170,6 +170,22 @@ def plan_cleaning(
     return CleaningPlan(rows, len(df.columns), sparse, duplicates, report, null_pct)
 
 
+def drop_sparse_columns(df: DataFrame, threshold_pct: float = SPARSE_THRESHOLD_PCT) -> DataFrame:
+    """Drop every column strictly more than ``threshold_pct`` percent null (one measuring job)."""
+    return df.drop(*plan_cleaning(df, core=(), threshold_pct=threshold_pct).sparse)
+
+
+def drop_sparse_noncore(df: DataFrame, core: Sequence[str], threshold_pct: float = SPARSE_THRESHOLD_PCT) -> DataFrame:
+    """As ``drop_sparse_columns``, but never drop a ``core`` column."""
+    return df.drop(*plan_cleaning(df, core=core, threshold_pct=threshold_pct).sparse)
+
+
+def drop_duplicate_columns(df: DataFrame, originals: Sequence[str], suffix: str = COPY_SUFFIX) -> DataFrame:
+    """Drop each ``X_1`` copy equal to ``X`` on every row (null equals null, dates compared typed)."""
+    plan = plan_cleaning(df, core=df.columns, originals=originals, suffix=suffix)
+    return df.drop(*plan.duplicates)
+
+
 def apply_cleaning(df: DataFrame, plan: CleaningPlan) -> DataFrame:
     """Drop the planned columns, type the four dates, append the flags."""
     kept = df.drop(*plan.dropped)

@@ -76,3 +76,34 @@ class FeedPipeline:
 
     def report(self, name: str) -> DataFrame:
         return self._read(name)
+
+
+def profile_feed(extract: DataFrame, feed: Feed, top: int = 10) -> dict[str, DataFrame]:
+    """The profiling stage of a feed as lazy reports, keyed by name.
+
+    ``extract`` holds every property type; residential reports filter it.
+    Nothing runs until a report is written or shown.
+    """
+    from homeledger.operators import distributions, market, profiling
+    from homeledger.schema import KEY_NUMERIC_COLUMNS
+
+    rows = residential(extract)
+    medians = market.grouped_median(rows, "CountyOrParish", feed.price_column)
+    return {
+        "shape": profiling.table_shape(rows),
+        "schema": profiling.schema_profile(rows),
+        "property_types": profiling.value_counts(extract, "PropertyType"),
+        "residential_share": profiling.category_share(extract),
+        "missing": profiling.missing_report(rows),
+        "describe": distributions.describe_numeric(rows, KEY_NUMERIC_COLUMNS),
+        "percentiles": distributions.percentile_summary(rows, KEY_NUMERIC_COLUMNS),
+        "outlier_rates": distributions.outlier_rates(rows, KEY_NUMERIC_COLUMNS),
+        "boxplots": distributions.boxplot_stats(rows, KEY_NUMERIC_COLUMNS),
+        "histograms": distributions.histogram(rows, KEY_NUMERIC_COLUMNS),
+        "densities": distributions.kde_curve(rows, KEY_NUMERIC_COLUMNS),
+        "suspicious": distributions.suspicious_values(rows, KEY_NUMERIC_COLUMNS),
+        "price_vs_list": market.price_comparison(rows),
+        "date_consistency": market.date_consistency_counts(rows),
+        "county_medians": medians,
+        "top_counties": market.top_k(medians, "median_price", "CountyOrParish", top),
+    }
