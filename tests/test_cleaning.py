@@ -64,7 +64,9 @@ def test_clean_types_dates_and_adds_flags(spark):
 
 
 def test_repeated_rows_report(spark):
-    rows = [("k1", "a"), ("k1", "a"), ("k1", "b"), ("k2", None), ("k2", None), ("k3", "c")]
-    df = spark.createDataFrame(rows, "ListingKey string, v string")
+    rows = [("k1", "a", 1.0), ("k1", "a", 1.0), ("k1", "b", 1.0), ("k2", None, 0.0), ("k2", None, -0.0), ("k3", "c", None)]
+    # rows that differ only in which column is null, and signed zeros that are equal by value
+    rows += [("k4", "x", None), ("k4", None, None), ("k5", None, 2.0), ("k5", None, 2.0)]
+    df = spark.createDataFrame(rows, "ListingKey string, v string, d double")
     r = profiling.repeated_rows(df).first().asDict()
-    assert r == {"rows": 6, "distinct_rows": 4, "copies": 2, "distinct_keys": 3, "repeated_keys": 2}
+    assert r == {"rows": 10, "distinct_rows": 7, "copies": 3, "distinct_keys": 5, "repeated_keys": 4}
