@@ -37,19 +37,21 @@ def ingest_new_files(
     table_dir: str,
     manifest_dir: str,
     keep: Callable[[DataFrame], DataFrame] = residential,
-    files_per_commit: int = 32,
+    files_per_commit: int | None = None,
     file_column: str = "source_file",
 ) -> list[str]:
     """Append the kept rows of every landed file not yet in the manifest; return the files taken.
 
-    Only file names reach the driver, never rows. Files are committed in
-    groups of ``files_per_commit`` so one commit stays bounded in size.
+    Only file names reach the driver, never rows. By default all new files go
+    in one job (one scan of the landed data, one commit); ``files_per_commit``
+    splits a large backlog into several bounded commits instead.
     """
     offered = landed.select(file_column).distinct()
     new = [r[0] for r in offered.join(done_files(spark, manifest_dir), file_column, "left_anti").collect()]
     new.sort()
-    for start in range(0, len(new), files_per_commit):
-        chunk = new[start : start + files_per_commit]
+    step = files_per_commit or max(len(new), 1)
+    for start in range(0, len(new), step):
+        chunk = new[start : start + step]
         rows = keep(landed.filter(F.col(file_column).isin(chunk)))
         (
             rows.write.mode("overwrite")
