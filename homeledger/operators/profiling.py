@@ -107,59 +107,26 @@ def file_column_presence(df: DataFrame, file_column: str = "source_file") -> Dat
     )
 
 
-def _row_hash(df: DataFrame) -> list:
-    """Two independent hashes of the whole row plus its null pattern (about 96 bits).
-
-    Zero of either sign hashes alike, and the null mask keeps rows that differ
-    only in which column is null apart.
-    """
-    types = dict(df.dtypes)
-    cols = []
-    for name in df.columns:
-        c = F.col(f"`{name}`")
-        cols.append(F.when(c == 0, F.lit(0.0)).otherwise(c) if types[name] in ("double", "float") else c)
-    mask = F.concat(*[F.when(F.col(f"`{n}`").isNull(), F.lit("1")).otherwise(F.lit("0")) for n in df.columns])
-    return [F.xxhash64(*cols, mask).alias("_h1"), F.hash(*cols, mask).alias("_h2")]
-
-
 def repeated_rows(df: DataFrame, key: str = "ListingKey") -> DataFrame:
     """Rows, distinct rows, copies, distinct keys and keys on more than one row; exact.
 
-    Distinct rows are counted without shuffling whole rows: rows are grouped
-    by a compact row hash, a hash seen once is one distinct row, and only the
-    rows whose hash repeats (true copies and the rare collision) are grouped
-    again by their full content. Keys are counted by a separate grouped
-    aggregate that combines map-side, so a hot key costs one partial count per
-    task.
+    Rows are grouped by every column (nulls equal, zero of either sign equal),
+    which is the one full-row shuffle an exact distinct count needs, with
+    copies removed map-side first. The distinct rows are then grouped by key,
+    so the second shuffle carries one row per distinct row and partial
+    aggregation absorbs a hot key.
     """
-    per_hash = df.select(*_row_hash(df)).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
-    singles = per_hash.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows"),
-        F.count_if(F.col("_n") == 1).alias("single_rows"),
-    )
-    repeated_hashes = per_hash.filter(F.col("_n") > 1).select("_h1", "_h2")
-    suspects = df.select("*", *_row_hash(df)).join(repeated_hashes, ["_h1", "_h2"], "left_semi").drop("_h1", "_h2")
-    repeated_distinct = suspects.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c")).agg(
-        F.count(F.lit(1)).alias("repeated_distinct")
-    )
-    keys = (
-        df.groupBy(F.col(f"`{key}`"))
-        .agg(F.count(F.lit(1)).alias("_key_rows"))
-        .agg(
-            F.count(F.col(f"`{key}`")).alias("distinct_keys"),
-            F.count_if(F.col(f"`{key}`").isNotNull() & (F.col("_key_rows") > 1)).alias("repeated_keys"),
-        )
-    )
-    one = F.lit(1).alias("_k")
-    joined = singles.select("*", one).join(repeated_distinct.select("*", one), "_k").join(keys.select("*", one), "_k")
-    distinct_rows = F.col("single_rows") + F.col("repeated_distinct")
-    return joined.select(
-        "rows",
-        distinct_rows.alias("distinct_rows"),
-        (F.col("rows") - distinct_rows).alias("copies"),
-        "distinct_keys",
-        "repeated_keys",
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(F.col(f"`{key}`")).agg(
+        F.sum("_copies").alias("_key_rows"), F.count(F.lit(1)).alias("_key_distinct_rows")
     )
+    return per_key.agg(
+        F.coalesce(F.sum("_key_rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.sum("_key_distinct_rows"), F.lit(0)).cast("long").alias("distinct_rows"),
+        F.count(F.col(f"`{key}`")).alias("distinct_keys"),
+        F.count_if(F.col(f"`{key}`").isNotNull() & (F.col("_key_rows") > 1)).alias("repeated_keys"),
+    ).select("rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("copies"), "distinct_keys", "repeated_keys")
 
 
 def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
