@@ -11,12 +11,12 @@ from homeledger.operators.distributions import exact_percentiles
 from homeledger.schema import MONTH_KEY, RATE_COLUMN
 
 
-def price_comparison(df: DataFrame, price: str = "ClosePrice", reference: str = "ListPrice") -> DataFrame:
-    """Share of rows whose ``price`` is above, below or equal to ``reference``.
+def price_comparison(df: DataFrame, price: str = "ClosePrice", other: str = "ListPrice") -> DataFrame:
+    """Share of rows whose ``price`` is above, below or equal to ``other``.
 
     Only rows with both prices count, so the three shares sum to 100.
     """
-    a, b = F.col(price), F.col(reference)
+    a, b = F.col(price), F.col(other)
     counts = df.agg(
         F.count_if(a.isNotNull() & b.isNotNull()).alias("complete_pairs"),
         F.count_if(a > b).alias("above_count"),

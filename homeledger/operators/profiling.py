@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,11 +153,3 @@ def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return F.broadcast(order).join(counts, "column", "left").orderBy("position").select(
         "column", F.coalesce("non_null", F.lit(0)).alias("non_null"), F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
     )
-
-
-def null_share_row(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, float | None]:
-    """Null percentage of each column as a driver-side dict (one small row is collected)."""
-    columns = list(columns or df.columns)
-    row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    rows = row["_rows"]
-    return {c: (100 * row[f"n{i}"] / rows if rows else None) for i, c in enumerate(columns)}

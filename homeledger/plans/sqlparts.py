@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB reference SQL that tests compare the jobs with.
+"""Fragments for the DuckDB check SQL that tests compare the jobs with.
 
 The SQL runs over views named after the landed tables (``sold_extract``,
 ``listing_extract``, ``rate_weekly_raw``).

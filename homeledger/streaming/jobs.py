@@ -74,7 +74,7 @@ def incremental_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _incremental(spark, base_dir, LISTING)
 
 
-# Reference SQL: once every file has passed, each job equals its batch counterpart.
+# Check SQL: once every file has passed, each job equals its batch counterpart.
 STREAM_LISTING_INGEST_SQL = f"SELECT * FROM {residential_sql('listing_extract')}"
 INCREMENTAL_LISTING_INGEST_SQL = STREAM_LISTING_INGEST_SQL
 INCREMENTAL_SOLD_INGEST_SQL = f"SELECT * FROM {residential_sql('sold_extract')}"

@@ -1,10 +1,12 @@
 """Small operators on hand-built rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from homeledger.functions.flags import quality_flag_columns
-from homeledger.operators import filters, quality
+from homeledger.operators import filters, profiling, quality, rates
 from homeledger.plans.pipeline import profile_feed
 from homeledger.schema import LISTING, SOLD
 from homeledger.sources.tables import read_extract
@@ -60,3 +62,22 @@ def test_profile_feed_reports_run(spark, sf0001):
     assert reports["shape"].first()["rows"] == reports["residential_share"].first()["residential_rows"]
     assert reports["top_counties"].count() <= 10
     assert sum(r["count"] for r in reports["property_types"].collect()) == read_extract(spark, sf0001, LISTING).count()
+
+
+def test_projection_and_null_row_operators(spark):
+    df = spark.createDataFrame([(1, None, "a"), (2, "x", None)], "a int, `b.c` string, d string")
+    assert filters.select_columns(df, ["b.c", "a"]).columns == ["b.c", "a"]
+    assert filters.rename_by_position(df, ["x", "y", "z"]).columns == ["x", "y", "z"]
+    assert [r[0] for r in filters.drop_null_rows(df, ["d"]).collect()] == [1]
+    assert sorted(r[0] for r in profiling.distinct_values(df, "d").collect() if r[0] is not None) == ["a"]
+    assert profiling.distinct_values(df, "d").count() == 2
+    counts = profiling.value_counts(spark.createDataFrame([("a",), ("a",), (None,)], "v string"), "v").collect()
+    assert [tuple(r) for r in counts] == [("a", 2), (None, 1)]
+
+
+def test_load_rate_series_names_by_position_and_drops_bad_rows(spark):
+    # made-up weekly rows: a bad date, a missing rate marker, and one good week
+    raw = spark.createDataFrame([("bad", "4.52"), ("2020-03-05", "."), ("2024-01-04", "6.62")], "DATE string, MORTGAGE30US string")
+    rows = [tuple(r) for r in rates.load_rate_series(raw).collect()]
+    assert rows == [(dt.datetime(2024, 1, 4), 6.62)]
+    assert rates.load_rate_series(raw).columns == ["date", "rate_30yr_fixed"]
