@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from homeledger.operators import profiling, quality
 from homeledger.plans.common import residential_extract
-from homeledger.plans.sqlparts import date_sql, residential_sql, rounded_pct_sql
-from homeledger.schema import DATE_COLUMNS, FEEDS, LISTING, RESIDENTIAL, SOLD, Feed
+from homeledger.plans.sqlparts import date_sql, pct_sql, residential_sql, rounded_pct_sql
+from homeledger.schema import DATE_COLUMNS, FEEDS, LAYOUTS, LISTING, RESIDENTIAL, SOLD, Feed
 from homeledger.sources.tables import read_extract
 
 
@@ -54,6 +54,69 @@ def schema_profile_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.schema_profile(residential_extract(spark, base_dir, LISTING))
 
 
+def _layout_union(feed: Feed, body, table_sql: str | None = None, suffix: str = "") -> str:
+    source = table_sql or residential_sql(feed.table)
+    return "\nUNION ALL\n".join(
+        f"SELECT {body(i, name, dtype)} FROM {source}{suffix}" for i, (name, dtype) in enumerate(LAYOUTS[feed.name])
+    )
+
+
+def _schema_sql(feed: Feed) -> str:
+    return _layout_union(
+        feed, lambda i, c, t: f"{i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null"
+    )
+
+
+SCHEMA_PROFILE_SOLD_SQL = _schema_sql(SOLD)
+SCHEMA_PROFILE_LISTING_SQL = _schema_sql(LISTING)
+
+
+def _missing_sql(feed: Feed) -> str:
+    def body(i, c, t):
+        nulls = f"count(*) FILTER (WHERE {c} IS NULL)"
+        return (
+            f"'{c}' AS \"column\", {nulls} AS null_count, {pct_sql(nulls, 'count(*)')} AS null_pct, "
+            f"coalesce({pct_sql(nulls, 'count(*)')} > 90, false) AS gt_90pct_missing"
+        )
+
+    return _layout_union(feed, body)
+
+
+MISSING_REPORT_SOLD_SQL = _missing_sql(SOLD)
+MISSING_REPORT_LISTING_SQL = _missing_sql(LISTING)
+
+
+def _sparse_sql(feed: Feed) -> str:
+    def body(i, c, t):
+        pct = pct_sql(f"count(*) FILTER (WHERE {c} IS NULL)", "count(*)")
+        core = "true" if c in feed.core_columns else "false"
+        plain = f"coalesce({pct} > 90, false)"
+        return (
+            f"'{feed.name}' AS feed, '{c}' AS \"column\", {pct} AS null_pct, {core} AS is_core, "
+            f"{plain} AS dropped_plain, {plain} AND NOT {core} AS dropped_sparing"
+        )
+
+    return _layout_union(feed, body)
+
+
+SPARSE_COLUMN_DECISIONS_SQL = _sparse_sql(SOLD) + "\nUNION ALL\n" + _sparse_sql(LISTING)
+
+
+def _presence_sql(feed: Feed) -> str:
+    return _layout_union(
+        feed,
+        lambda i, c, t: (
+            f"'{feed.name}' AS feed, source_file, '{c}' AS \"column\", count(*) AS rows, count({c}) AS non_null, "
+            f"count({c}) = 0 AS absent"
+        ),
+        table_sql=feed.table,
+        suffix=" GROUP BY source_file",
+    )
+
+
+FILE_COLUMN_PRESENCE_SQL = _presence_sql(SOLD) + "\nUNION ALL\n" + _presence_sql(LISTING)
+
+
 def missing_report_sold(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column of residential sold rows, flagging columns over 90% missing."""
     return profiling.missing_report(residential_extract(spark, base_dir, SOLD))

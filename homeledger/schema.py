@@ -144,6 +144,67 @@ FEEDS = (SOLD, LISTING)
 
 RATES_TABLE = "rate_weekly_raw"
 
+# Landed layout of the sold extract, in file order: (name, Spark type).
+SOLD_LAYOUT = (
+    ("source_file", "string"),
+    ("ListingKey", "string"),
+    ("ListingId", "string"),
+    ("ListingKeyNumeric", "bigint"),
+    ("PropertyType", "string"),
+    ("PropertySubType", "string"),
+    ("ClosePrice", "double"),
+    ("ListPrice", "double"),
+    ("OriginalListPrice", "double"),
+    ("LivingArea", "double"),
+    ("LotSizeAcres", "double"),
+    ("LotSizeSquareFeet", "double"),
+    ("BedroomsTotal", "double"),
+    ("BathroomsTotalInteger", "double"),
+    ("DaysOnMarket", "double"),
+    ("YearBuilt", "double"),
+    ("Latitude", "double"),
+    ("Longitude", "double"),
+    ("CloseDate", "string"),
+    ("PurchaseContractDate", "string"),
+    ("ListingContractDate", "string"),
+    ("ContractStatusChangeDate", "string"),
+    ("CountyOrParish", "string"),
+    ("City", "string"),
+    ("PostalCode", "string"),
+    ("MLSAreaMajor", "string"),
+    ("ListOfficeName", "string"),
+    ("BuyerOfficeName", "string"),
+    ("ListAgentFirstName", "string"),
+    ("ListAgentLastName", "string"),
+    ("UnparsedAddress", "string"),
+    ("PublicRemarks", "string"),
+    ("BuilderName", "string"),
+    ("ElementarySchool", "string"),
+    ("FireplacesTotal", "double"),
+)
+
+# Landed layout of the listing extract: the sold layout plus StandardStatus and the repeated-header copies.
+LISTING_LAYOUT = (
+    SOLD_LAYOUT[:31]
+    + (("StandardStatus", "string"),)
+    + SOLD_LAYOUT[31:]
+    + (
+        ("PropertyType_1", "string"),
+        ("ListAgentFirstName_1", "string"),
+        ("DaysOnMarket_1", "double"),
+        ("LivingArea_1", "double"),
+        ("Longitude_1", "double"),
+        ("Latitude_1", "double"),
+        ("ListPrice_1", "double"),
+        ("ListAgentLastName_1", "string"),
+        ("CloseDate_1", "string"),
+        ("BuyerOfficeName_1", "string"),
+        ("UnparsedAddress_1", "string"),
+    )
+)
+
+LAYOUTS = {"sold": SOLD_LAYOUT, "listing": LISTING_LAYOUT}
+
 
 def feed_by_name(name: str) -> Feed:
     for feed in FEEDS:
