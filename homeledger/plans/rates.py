@@ -20,6 +20,19 @@ def monthly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 MONTHLY_RATES_SQL = MONTHLY_RATES_BODY
 
 
+def weekly_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed weekly series behind the monthly means: every kept week's date and rate, repeats included."""
+    return rates.load_rate_series(read_rates_raw(spark, base_dir))
+
+
+WEEKLY_RATE_SERIES_SQL = f"""
+SELECT d AS date, CAST(r AS DOUBLE) AS rate_30yr_fixed
+FROM (SELECT {date_sql('observation_date')} AS d,
+             CASE WHEN regexp_full_match(rate, '([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST(rate AS DECIMAL(24,8)) END AS r
+      FROM rate_weekly_raw)
+WHERE d IS NOT NULL AND r IS NOT NULL"""
+
+
 def weekly_rate_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly rate rows quarantined for lacking a usable date or rate."""
     return rates.weekly_rate_rejects(read_rates_raw(spark, base_dir))
