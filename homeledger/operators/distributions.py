@@ -1,18 +1,22 @@
 """Numeric distributions of the key fields.
 
+Every per-column report starts from one value-count table: each column's
+values are unpivoted and counted per (column, value). That is one scan of the
+data and one shuffle of distinct values, combined on every task first, so a
+value or column holding a third of all rows costs one partial count per task.
+Quantiles, moments, fences, whiskers, histogram bins and kernel sums are then
+computed on that table, which is bounded by the value domain rather than by
+the row count, and the reports that need per-column constants join it to a
+statistics table with exactly one row per column (broadcast).
+
+Branches read the count table unfiltered (every aggregate over it ignores the
+null value), so its shuffle is computed once and reused by each branch.
+
 Quantiles are exact and linearly interpolated at position ``p * (n - 1)`` of
-the sorted non-null values. Rows are first counted per (group, value): that
-aggregate combines on every task and shuffles on the pair, so a group holding
-a third of all rows is spread over every reducer. The percentile of each
-group then runs over those counts as frequencies, and its state holds one
-entry per distinct value of the group, however many rows or tasks fed it.
-For very high cardinality the ``approx_*`` variants use ``percentile_approx``
-with fixed memory per group.
-
-Reports that need per-column constants first (fences, bins, bandwidths)
-compute a small statistics table with exactly one row per column, broadcast
-it, and join the unpivoted values to it on the column name, so the second
-pass is one scan with a map-side aggregate and no row shuffle.
+the sorted non-null values: ``percentile`` runs over the counts as
+frequencies, holding one entry per distinct value of a column. For very high
+cardinality the ``approx_*`` variants use ``percentile_approx`` with fixed
+memory per group.
 """
 
 from __future__ import annotations
@@ -34,6 +38,21 @@ def _num(c: Column) -> Column:
     return c.cast("double")
 
 
+def value_counts_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, value, cnt)``: rows per distinct value of each column, the null value included."""
+    return values_long(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def percentiles_from_counts(counts: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value", count: str = "cnt") -> DataFrame:
+    """Per group: ``rows`` (null values included), ``n`` (non-null) and ``q``, the exact percentiles at ``levels``."""
+    v = F.col(value)
+    return counts.groupBy(*keys).agg(
+        F.sum(count).alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col(count))), F.lit(0)).alias("n"),
+        F.percentile(v, list(levels), F.col(count)).alias("q"),
+    )
+
+
 def exact_percentiles(long: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value") -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys``, computed from value counts.
 
@@ -41,18 +60,38 @@ def exact_percentiles(long: DataFrame, keys: Sequence[str], levels: Sequence[flo
     values) and ``q``, the array of percentiles at ``levels`` (null when
     ``n`` is 0). Groups are those present in ``long``.
     """
-    v = F.col(value)
     counts = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    return counts.groupBy(*keys).agg(
-        F.sum("_cnt").alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("_cnt"))), F.lit(0)).alias("n"),
-        F.percentile(v, list(levels), F.col("_cnt")).alias("q"),
-    )
+    return percentiles_from_counts(counts, keys, levels, value, "_cnt")
 
 
 def column_percentiles(df: DataFrame, columns: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """``exact_percentiles`` of every listed column, one row per column that the table has rows for."""
-    return exact_percentiles(values_long(df, columns), ["column"], levels)
+    """``exact_percentiles`` of every listed column, one row per column."""
+    return percentiles_from_counts(value_counts_by_column(df, columns), ["column"], levels)
+
+
+def column_moments(counts: DataFrame) -> DataFrame:
+    """Per column of a value-count table: rows, n, min, max, mean and sample standard deviation.
+
+    The deviation is taken around the mean in a second pass over the count
+    table (not the data), which keeps it accurate for large prices.
+    """
+    v, c = F.col("value"), F.col("cnt")
+    first = counts.groupBy("column").agg(
+        F.sum(c).alias("rows"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), c)), F.lit(0)).alias("n"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.sum(v * c).alias("_sum"),
+    )
+    first = first.withColumn("mean", F.when(F.col("n") > 0, F.col("_sum") / F.col("n"))).drop("_sum")
+    spread = (
+        counts.join(F.broadcast(first.select("column", F.col("mean").alias("_m"))), "column")
+        .groupBy("column")
+        .agg(F.sum(c * (v - F.col("_m")) * (v - F.col("_m"))).alias("_ss"))
+    )
+    out = first.join(spread, "column", "left")
+    std = F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return out.select("column", "rows", "n", "min", "max", "mean", std.alias("std"))
 
 
 def _with_all_columns(spark_df: DataFrame, columns: Sequence[str], per_column: DataFrame) -> DataFrame:
@@ -62,22 +101,12 @@ def _with_all_columns(spark_df: DataFrame, columns: Sequence[str], per_column: D
 
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per column."""
-    moments = wide_to_long(
-        df,
-        columns,
-        {
-            "n": lambda c: F.count(c),
-            "mean": lambda c: F.avg(_num(c)),
-            "std": lambda c: F.stddev_samp(_num(c)),
-            "min": lambda c: F.min(_num(c)),
-            "max": lambda c: F.max(_num(c)),
-        },
-    )
-    quartiles = column_percentiles(df, columns, [0.25, 0.5, 0.75]).select("column", "q")
-    out = moments.join(quartiles, "column", "left")
+    counts = value_counts_by_column(df, columns)
+    quartiles = percentiles_from_counts(counts, ["column"], [0.25, 0.5, 0.75]).select("column", "q")
+    out = column_moments(counts).join(quartiles, "column", "left")
     return _with_all_columns(df, columns, out).select(
         "column",
-        "n",
+        F.coalesce("n", F.lit(0)).alias("n"),
         "mean",
         "std",
         "min",
@@ -104,8 +133,8 @@ def approx_percentile_summary(
     names: Sequence[str] = SUMMARY_NAMES,
     accuracy: int = 10000,
 ) -> DataFrame:
-    """As ``percentile_summary`` with bounded memory: min and max exact, the rest
-    within ``1/accuracy`` of the exact rank."""
+    """As ``percentile_summary`` with fixed memory: min and max exact, the rest
+    within ``1/accuracy`` of the exact rank. One scan, no shuffle of values."""
     fields = {"min": lambda get: get("min")}
     for i, name in enumerate(names):
         fields[name] = (lambda i: lambda get: get("q")[i])(i)
@@ -124,15 +153,14 @@ def approx_percentile_summary(
 
 def mean_and_median(df: DataFrame, column: str) -> DataFrame:
     """Count, mean and exact median of one column, nulls skipped."""
-    c = _num(F.col(column))
-    mean = df.agg(F.count(c).alias("n"), F.avg(c).alias("mean")).withColumn("_k", F.lit(1))
-    median = exact_percentiles(df.select(c.alias("value")), [], [0.5]).select(F.col("q")[0].alias("median"), F.lit(1).alias("_k"))
-    return mean.join(median, "_k", "left").select("n", "mean", "median")
+    counts = value_counts_by_column(df, [column])
+    median = percentiles_from_counts(counts, ["column"], [0.5]).select("column", F.col("q")[0].alias("median"))
+    out = column_moments(counts).join(median, "column", "left")
+    return _with_all_columns(df, [column], out).select(F.coalesce("n", F.lit(0)).alias("n"), "mean", "median")
 
 
-def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
-    """Per column: rows (nulls included), n, q1, median, q3, iqr and the fences at ``k * iqr``."""
-    q = column_percentiles(df, columns, [0.25, 0.5, 0.75])
+def _bounds_from_counts(counts: DataFrame, k: float) -> DataFrame:
+    q = percentiles_from_counts(counts, ["column"], [0.25, 0.5, 0.75])
     stats = q.select("column", "rows", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     return stats.select(
@@ -148,22 +176,33 @@ def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFra
     )
 
 
-def _fence_pass(df: DataFrame, columns: Sequence[str], bounds: DataFrame) -> DataFrame:
-    """Join each value to its column's fences (a broadcast of one row per column) and aggregate."""
-    lo, hi, v = F.col("lower_fence"), F.col("upper_fence"), F.col("value")
-    joined = values_long(df, columns).join(F.broadcast(bounds.select("column", "lower_fence", "upper_fence")), "column")
+def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Per column: rows (nulls included), n, q1, median, q3, iqr and the fences at ``k * iqr``."""
+    return _bounds_from_counts(value_counts_by_column(df, columns), k)
+
+
+def _fence_pass(counts: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Outlier count and whiskers per column: the value counts joined to that column's fences."""
+    lo, hi, v, c = F.col("lower_fence"), F.col("upper_fence"), F.col("value"), F.col("cnt")
+    joined = counts.join(F.broadcast(bounds.select("column", "lower_fence", "upper_fence")), "column")
     return joined.groupBy("column").agg(
-        F.count_if((v < lo) | (v > hi)).alias("outlier_count"),
+        F.coalesce(F.sum(F.when((v < lo) | (v > hi), c)), F.lit(0)).alias("outlier_count"),
         F.min(F.when(v >= lo, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi, v)).alias("upper_whisker"),
     )
 
 
+def _fenced(df: DataFrame, columns: Sequence[str], k: float) -> DataFrame:
+    counts = value_counts_by_column(df, columns)
+    bounds = _bounds_from_counts(counts, k)
+    out = bounds.join(_fence_pass(counts, bounds), "column", "left")
+    out = out.withColumn("outlier_count", F.coalesce("outlier_count", F.lit(0)).cast("long"))
+    return _with_all_columns(df, columns, out)
+
+
 def outlier_rates(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Fences and the share of all rows (nulls included) strictly outside them, to 2 decimals."""
-    bounds = iqr_bounds(df, columns, k)
-    counts = _fence_pass(df, columns, bounds)
-    out = bounds.join(counts, "column", "left").withColumn("outlier_count", F.coalesce("outlier_count", F.lit(0)).cast("long"))
+    out = _fenced(df, columns, k)
     return out.select(
         "column",
         "q1",
@@ -171,16 +210,14 @@ def outlier_rates(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Data
         "iqr",
         "lower_fence",
         "upper_fence",
-        "outlier_count",
+        F.coalesce("outlier_count", F.lit(0)).cast("long").alias("outlier_count"),
         rounded_percent("outlier_count", "rows", 2).alias("outlier_pct"),
     )
 
 
 def boxplot_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values within the fences) and outlier count per column."""
-    bounds = iqr_bounds(df, columns, k)
-    counts = _fence_pass(df, columns, bounds)
-    out = bounds.join(counts, "column", "left")
+    out = _fenced(df, columns, k)
     return out.select(
         "column",
         "q1",
@@ -198,18 +235,13 @@ def outlier_rows(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
     The fences are a scalar subquery that Catalyst plans once beside the scan.
     """
     c = _num(F.col(column))
-    q = exact_percentiles(df.select(c.alias("value")), [], [0.25, 0.75])
-    fences = q.select(
-        F.struct(
-            (F.col("q")[0] - F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
-            (F.col("q")[1] + F.lit(k) * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
-        )
-    ).scalar()
+    bounds = iqr_bounds(df, [column], k)
+    fences = bounds.select(F.struct(F.col("lower_fence").alias("lo"), F.col("upper_fence").alias("hi"))).scalar()
     return df.filter((c < fences["lo"]) | (c > fences["hi"]))
 
 
 def suspicious_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Negative count, zero count (either sign of zero), min and max per column."""
+    """Negative count, zero count (either sign of zero), min and max per column; one scan, no shuffle."""
     return wide_to_long(
         df,
         columns,
@@ -222,19 +254,17 @@ def suspicious_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _histogram_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    moments = wide_to_long(
-        df,
-        columns,
-        {
-            "n": lambda c: F.count(c),
-            "min": lambda c: F.min(_num(c)),
-            "max": lambda c: F.max(_num(c)),
-            "mean": lambda c: F.avg(_num(c)),
-        },
-    ).filter(F.col("n") > 0)
-    quartiles = column_percentiles(df, columns, [0.25, 0.75]).select("column", (F.col("q")[1] - F.col("q")[0]).alias("iqr"))
-    stats = moments.join(quartiles, "column")
+def _histogram_stats(counts: DataFrame) -> DataFrame:
+    quartiles = percentiles_from_counts(counts, ["column"], [0.25, 0.75]).select(
+        "column", (F.col("q")[1] - F.col("q")[0]).alias("iqr")
+    )
+    first = counts.groupBy("column").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("cnt"))), F.lit(0)).alias("n"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+        F.sum(F.col("value") * F.col("cnt")).alias("_sum"),
+    )
+    stats = first.filter(F.col("n") > 0).withColumn("mean", F.col("_sum") / F.col("n")).drop("_sum").join(quartiles, "column")
     n = F.col("n").cast("double")
     r = F.col("max") - F.col("min")
     width = F.least(
@@ -256,10 +286,11 @@ def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``k = ceil(r/w)`` bins over ``[min, max]``; bin ``b`` spans
     ``[min + (b-1)*r/k, min + b*r/k)`` and the last bin holds the maximum. A
     constant column gets one bin ``[v - 0.5, v + 0.5]``. Empty bins are kept.
-    At most ``2*sqrt(n) + 1`` bins per column exist, so the bin table stays
-    far smaller than the data.
+    Distinct values, not rows, are assigned to bins, and at most
+    ``2*sqrt(n) + 1`` bins per column exist.
     """
-    stats = _histogram_stats(df, columns)
+    counts = value_counts_by_column(df, columns)
+    stats = _histogram_stats(counts)
     small = F.broadcast(stats.select("column", "bins", "origin", "step"))
     v = F.col("value")
     raw = (F.floor((v - F.col("origin")) / F.col("step")) + 1).cast("int")
@@ -268,22 +299,21 @@ def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def start(b: Column) -> Column:
         return F.col("origin") + (b - 1).cast("double") * F.col("step")
 
-    fixed = (
+    # greatest() and least() skip nulls, so the null value is kept out explicitly
+    fixed = F.when(v.isNull(), F.lit(None)).otherwise(
         F.when(v < start(F.col("b0")), F.col("b0") - 1)
         .when((F.col("b0") < F.col("bins")) & (v >= start(F.col("b0") + 1)), F.col("b0") + 1)
         .otherwise(F.col("b0"))
     )
-    counts = (
-        values_long(df, columns)
-        .filter(v.isNotNull())
-        .join(small, "column")
+    per_bin = (
+        counts.join(small, "column")
         .withColumn("b0", clamped)
         .withColumn("bin", fixed)
         .groupBy("column", "bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("cnt").alias("count"))
     )
     all_bins = stats.select("column", "n", "mean", "origin", "step", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
-    out = all_bins.join(counts, ["column", "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
+    out = all_bins.join(per_bin, ["column", "bin"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
     return out.select(
         "column",
         "bin",
@@ -303,33 +333,25 @@ KERNEL_CUTOFF = 40.0
 def kde_curve(df: DataFrame, columns: Sequence[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` even grid points from min to max per column.
 
-    Bandwidth ``h = s * n^(-1/5)`` (Scott). Values are first counted by value,
-    then each distinct value is spread only to the grid points within
-    ``KERNEL_CUTOFF`` bandwidths, a bounded band rather than a product with
-    the whole grid. Columns with ``n < 2`` or zero spread give no rows.
+    Bandwidth ``h = s * n^(-1/5)`` (Scott). Each distinct value is spread only
+    to the grid points within ``KERNEL_CUTOFF`` bandwidths, weighted by its
+    count: a bounded band rather than a product with the whole grid. Columns
+    with ``n < 2`` or zero spread give no rows.
     """
-    stats = wide_to_long(
-        df,
-        columns,
-        {
-            "n": lambda c: F.count(c),
-            "min": lambda c: F.min(_num(c)),
-            "max": lambda c: F.max(_num(c)),
-            "std": lambda c: F.stddev_samp(_num(c)),
-        },
-    ).filter((F.col("n") >= 2) & (F.col("std") > 0))
+    counts = value_counts_by_column(df, columns)
+    stats = column_moments(counts).filter((F.col("n") >= 2) & (F.col("std") > 0))
     stats = stats.withColumn("h", F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).withColumn(
         "step", (F.col("max") - F.col("min")) / F.lit(points - 1)
     )
     small = F.broadcast(stats.select("column", "min", "step", "h"))
     v = F.col("value")
     reach = F.lit(KERNEL_CUTOFF) * F.col("h")
-    lo = F.greatest(F.ceil((v - reach - F.col("min")) / F.col("step")) + 1, F.lit(1)).cast("int")
-    hi = F.least(F.floor((v + reach - F.col("min")) / F.col("step")) + 1, F.lit(points)).cast("int")
+    # greatest() and least() skip nulls, so the null value gets an empty band explicitly
+    lo = F.when(v.isNotNull(), F.greatest(F.ceil((v - reach - F.col("min")) / F.col("step")) + 1, F.lit(1))).cast("int")
+    hi = F.when(v.isNotNull(), F.least(F.floor((v + reach - F.col("min")) / F.col("step")) + 1, F.lit(points))).cast("int")
     x = F.col("min") + (F.col("point") - 1).cast("double") * F.col("step")
-    by_value = values_long(df, columns).filter(v.isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
     sums = (
-        by_value.join(small, "column")
+        counts.join(small, "column")
         .withColumn("lo", lo)
         .withColumn("hi", hi)
         .filter(F.col("lo") <= F.col("hi"))
