@@ -1,8 +1,8 @@
 """Sessions and work folders.
 
 Jobs that write tables or keep stream progress put them under the shared
-folder the cluster names in ``spark.checkpoint.dir``; they never fall back to
-a machine-local temporary folder.
+folder the cluster names in ``spark.checkpoint.dir`` (or, when that is unset,
+under the warehouse folder); never in a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    Without one, jobs write under the session's warehouse folder, which a
+    cluster keeps on shared storage like its tables.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_homeledger_work"
     return root.rstrip("/")
 
 

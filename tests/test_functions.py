@@ -86,3 +86,11 @@ def test_flags_count_zero_bedrooms_as_valid(spark):
     flags = quality_flag_columns()
     r = df.select(flags["invalid_bedrooms_flag"], flags["invalid_bathrooms_flag"]).first()
     assert tuple(r) == (False, False)
+
+
+def test_work_root_prefers_the_checkpoint_folder(spark):
+    from homeledger.session import new_run_dir, work_root
+
+    root = work_root(spark)
+    assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert new_run_dir(spark, "x").startswith(root + "/homeledger/x/")
