@@ -1,8 +1,8 @@
 """The feed pipeline: ingest, rate enrichment and cleaning as restartable stages.
 
 Each stage writes its table and reports under one work folder. A stage whose
-table carries the committer's ``_SUCCESS`` marker is finished and is read back
-instead of recomputed, so a stopped run restarts from the last finished
+outputs all carry the committer's ``_SUCCESS`` marker is finished and is read
+back instead of recomputed, so a stopped run restarts from the last finished
 stage, and a rerun over the same input gives the same rows. Reading each
 stage back from its written table also cuts the lineage between stages.
 """
@@ -14,12 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.operators import quality, rates
+from homeledger.operators import distributions, market, profiling, quality, rates
 from homeledger.operators.filters import residential
 from homeledger.plans.profile import audit_rows
-from homeledger.schema import Feed
+from homeledger.schema import KEY_NUMERIC_COLUMNS, Feed
 from homeledger.sources.sinks import stage_done, write_table
 
+# What each stage writes; a stage is finished when every one of them is.
+STAGE_OUTPUTS = {
+    "ingest": ("combined", "ingest_audit", "residential"),
+    "enrich": ("monthly_rates", "enriched", "join_check", "unmatched_months"),
+    "clean": ("cleaned", "cleaning_audit", "flag_summary"),
+}
+
 
 @dataclass
 class FeedPipeline:
@@ -37,12 +44,12 @@ class FeedPipeline:
         write_table(df, self.path(name))
         return self._read(name)
 
-    def done(self, name: str) -> bool:
-        return stage_done(self.spark, self.path(name))
+    def done(self, stage: str) -> bool:
+        return all(stage_done(self.spark, self.path(name)) for name in STAGE_OUTPUTS[stage])
 
     def ingest(self, extract: DataFrame) -> DataFrame:
         """Write the combined table of all property types, the residential table and the row audit."""
-        if not self.done("residential"):
+        if not self.done("ingest"):
             combined = self._write(extract, "combined")
             tagged = combined.select(F.lit(self.feed.name).alias("feed"), "source_file", "PropertyType")
             write_table(audit_rows(tagged), self.path("ingest_audit"))
@@ -51,7 +58,7 @@ class FeedPipeline:
 
     def enrich(self, residential_rows: DataFrame, rates_raw: DataFrame) -> DataFrame:
         """Write the monthly rates, the enriched table, the join check and the rows left without a rate."""
-        if not self.done("enriched"):
+        if not self.done("enrich"):
             monthly = self._write(rates.monthly_average(rates_raw), "monthly_rates")
             enriched = self._write(rates.enrich_with_rates(residential_rows, monthly, self.feed.month_date_column), "enriched")
             write_table(rates.join_row_check(residential_rows, enriched), self.path("join_check"))
@@ -60,7 +67,7 @@ class FeedPipeline:
 
     def clean(self, enriched: DataFrame) -> DataFrame:
         """Write the cleaned table, the cleaning audit and the flag summary."""
-        if not self.done("cleaned"):
+        if not self.done("clean"):
             cleaned, plan = quality.clean(enriched, self.feed)
             written = self._write(cleaned, "cleaned")
             audit = self.spark.createDataFrame(
@@ -84,9 +91,6 @@ def profile_feed(extract: DataFrame, feed: Feed, top: int = 10) -> dict[str, Dat
     ``extract`` holds every property type; residential reports filter it.
     Nothing runs until a report is written or shown.
     """
-    from homeledger.operators import distributions, market, profiling
-    from homeledger.schema import KEY_NUMERIC_COLUMNS
-
     rows = residential(extract)
     medians = market.grouped_median(rows, "CountyOrParish", feed.price_column)
     return {

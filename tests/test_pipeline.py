@@ -43,3 +43,17 @@ def test_listing_cleaning_drops_identical_copies(spark, sf001, scratch):
         assert reason in ("sparse", "duplicate")
     assert all(r["rows_before"] == r["rows_after"] for r in audit)
     assert audit[0]["columns_after"] == len(cleaned.columns)
+
+
+def test_stop_between_a_stage_table_and_its_reports(spark, sf0001, scratch):
+    from homeledger.operators.rates import enrich_with_rates, monthly_average
+
+    extract, rates = read_extract(spark, sf0001, SOLD), read_rates_raw(spark, sf0001)
+    pipeline = FeedPipeline(spark, SOLD, scratch)
+    residential_rows = pipeline.ingest(extract)
+    # the run stopped after writing the enriched table, before its join check
+    pipeline._write(enrich_with_rates(residential_rows, monthly_average(rates), "CloseDate"), "enriched")
+    assert not pipeline.done("enrich")
+    FeedPipeline(spark, SOLD, scratch).run(extract, rates)
+    assert pipeline.done("enrich") and pipeline.done("clean")
+    assert pipeline.report("join_check").first()["rows_equal"]
