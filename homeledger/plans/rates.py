@@ -9,6 +9,8 @@ from homeledger.operators import rates
 from homeledger.plans.common import enriched_feed, monthly_rates_table, residential_extract
 from homeledger.plans.sqlparts import MONTHLY_RATES_BODY, date_sql, enriched_sql, pct_sql, residential_sql
 from homeledger.schema import FEEDS, LISTING, SOLD
+from homeledger.plans.pipeline import FeedPipeline
+from homeledger.session import new_run_dir
 from homeledger.sources.tables import read_rates_raw
 
 
@@ -56,14 +58,27 @@ SELECT CAST(row_number() OVER (ORDER BY year_month) AS INTEGER) AS rank, year_mo
 FROM (SELECT * FROM ({MONTHLY_RATES_BODY}) ORDER BY year_month DESC LIMIT 5)"""
 
 
+def _enrich(spark: SparkSession, base_dir: str, feed) -> DataFrame:
+    pipeline = FeedPipeline(spark, feed, new_run_dir(spark, f"enrich_{feed.name}"))
+    return pipeline.enrich(residential_extract(spark, base_dir, feed), read_rates_raw(spark, base_dir))
+
+
 def enrich_sold_with_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every residential sold row with its CloseDate month and that month's mortgage rate."""
-    return enriched_feed(spark, base_dir, SOLD)
+    """Every residential sold row with its CloseDate month and that month's mortgage rate.
+
+    Writes the monthly rates, the enriched table, the join row check and the
+    months left without a rate, and returns the written table.
+    """
+    return _enrich(spark, base_dir, SOLD)
 
 
 def enrich_listing_with_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every residential listing row with its ListingContractDate month and that month's mortgage rate."""
-    return enriched_feed(spark, base_dir, LISTING)
+    """Every residential listing row with its ListingContractDate month and that month's mortgage rate.
+
+    Writes the monthly rates, the enriched table, the join row check and the
+    months left without a rate, and returns the written table.
+    """
+    return _enrich(spark, base_dir, LISTING)
 
 
 ENRICH_SOLD_WITH_RATES_SQL = f"SELECT * FROM {enriched_sql('sold_extract', 'CloseDate')}"

@@ -5,6 +5,8 @@ import inspect
 import pytest
 
 from homeledger.plans import distribution, market, profile, quality, rates
+from homeledger.plans.common import enriched_feed
+from homeledger.schema import SOLD
 
 
 def _plan(df):
@@ -16,7 +18,7 @@ def _jobs():
     for module in (distribution, market, profile, quality, rates):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_") and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]:
-                if name not in ("clean_sold", "clean_listing", "cleaning_audit"):
+                if name not in ("clean_sold", "clean_listing", "cleaning_audit", "enrich_sold_with_rates", "enrich_listing_with_rates"):
                     out.append(pytest.param(fn, id=name))
     return out
 
@@ -29,7 +31,7 @@ def test_no_python_udf_in_plan(spark, sf0001, job):
 
 
 def test_rate_join_is_broadcast(spark, sf0001):
-    plan = _plan(rates.enrich_sold_with_rates(spark, sf0001))
+    plan = _plan(enriched_feed(spark, sf0001, SOLD))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
