@@ -37,6 +37,11 @@ def month_key(col: Column | str) -> Column:
     return F.date_format(_as_column(col), "yyyy-MM")
 
 
+def month_label(col: Column | str) -> Column:
+    """A month key as text for export; a missing month stays null (never the text ``NaT``)."""
+    return month_key(col)
+
+
 def coerce_dates(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Type the listed text columns that exist; absent columns are skipped."""
     present = [c for c in columns if c in df.columns]

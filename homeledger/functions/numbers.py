@@ -57,6 +57,15 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.withColumns(out)
 
 
+def is_missing(col: Column | str) -> Column:
+    return _as_column(col).isNull()
+
+
+def round_half_even(col: Column | str, digits: int) -> Column:
+    """Round half to even (a tie goes to the even neighbour), as for rates and percentages."""
+    return F.bround(_as_column(col), digits)
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole`` as a double; null when ``whole`` is zero or null."""
     return F.try_divide(F.lit(100) * _as_column(part), _as_column(whole))

@@ -59,6 +59,11 @@ def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def sort_descending(df: DataFrame, column: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Sort a report by ``column`` descending, missing values last, then by the tie breakers."""
+    return df.orderBy(F.desc_nulls_last(column), *[F.asc_nulls_last(c) for c in tie_breakers])
+
+
 def preview_head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order (nulls first), as a top-k rather than a full sort."""
     return df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)

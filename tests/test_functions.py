@@ -94,3 +94,14 @@ def test_work_root_prefers_the_checkpoint_folder(spark):
     root = work_root(spark)
     assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert new_run_dir(spark, "x").startswith(root + "/homeledger/x/")
+
+
+def test_small_helpers(spark):
+    from homeledger.functions import is_missing, month_label, round_half_even
+    from homeledger.operators.filters import sort_descending
+
+    df = spark.createDataFrame([(6.6225, "2024-05-01"), (0.125, None), (None, "bad")], "x double, d string")
+    got = df.select(round_half_even("x", 3), round_half_even("x", 2), is_missing("x"), month_label(parse_date("d"))).collect()
+    assert [tuple(r) for r in got] == [(6.622, 6.62, False, "2024-05"), (0.125, 0.12, False, None), (None, None, True, None)]
+    order = [r["x"] for r in sort_descending(df, "x", ["d"]).collect()]
+    assert order == [6.6225, 0.125, None]
