@@ -86,10 +86,12 @@ class FeedPipeline:
 
 
 def profile_feed(extract: DataFrame, feed: Feed, top: int = 10) -> dict[str, DataFrame]:
-    """The profiling stage of a feed as lazy reports, keyed by name.
+    """The profiling stage of a feed as reports, keyed by name.
 
     ``extract`` holds every property type; residential reports filter it.
-    Nothing runs until a report is written or shown.
+    ``without_sparse`` is the residential table without columns strictly more
+    than 90% null, decided by one measuring job when this is called; every
+    other report runs only when it is written or shown.
     """
     rows = residential(extract)
     medians = market.grouped_median(rows, "CountyOrParish", feed.price_column)
@@ -110,4 +112,5 @@ def profile_feed(extract: DataFrame, feed: Feed, top: int = 10) -> dict[str, Dat
         "date_consistency": market.date_consistency_counts(rows),
         "county_medians": medians,
         "top_counties": market.top_k(medians, "median_price", "CountyOrParish", top),
+        "without_sparse": quality.drop_sparse_columns(rows),
     }

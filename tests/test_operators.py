@@ -61,6 +61,7 @@ def test_profile_feed_reports_run(spark, sf0001):
     reports = profile_feed(read_extract(spark, sf0001, LISTING), LISTING)
     assert reports["shape"].first()["rows"] == reports["residential_share"].first()["residential_rows"]
     assert reports["top_counties"].count() <= 10
+    assert "BuilderName" not in reports["without_sparse"].columns and "ListingKey" in reports["without_sparse"].columns
     assert sum(r["count"] for r in reports["property_types"].collect()) == read_extract(spark, sf0001, LISTING).count()
 
 
