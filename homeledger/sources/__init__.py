@@ -2,10 +2,12 @@
 
 from homeledger.sources.csv import NULL_TOKENS, null_out_tokens, scan_csv, scan_monthly
 from homeledger.sources.sinks import path_exists, stage_done, write_table
-from homeledger.sources.tables import read_extract, read_rates_raw, read_table
+from homeledger.sources.tables import apply_layout, feed_layout, read_extract, read_rates_raw, read_table
 
 __all__ = [
     "NULL_TOKENS",
+    "apply_layout",
+    "feed_layout",
     "null_out_tokens",
     "path_exists",
     "read_extract",
