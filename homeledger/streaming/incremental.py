@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.operators.filters import residential
+from homeledger.sources.csv import list_files, scan_files
 from homeledger.sources.sinks import path_exists
+from homeledger.sources.tables import apply_layout
 
 MANIFEST_SCHEMA = "source_file string, committed_at timestamp"
 
@@ -64,6 +66,29 @@ def ingest_new_files(
     return new
 
 
+def ingest_new_csv_files(
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Sequence[tuple[str, str]],
+    table_dir: str,
+    manifest_dir: str,
+    pattern: str = "*.csv",
+    keep: Callable[[DataFrame], DataFrame] = residential,
+) -> list[str]:
+    """Take the CSV files of a landing folder that the manifest lacks; return their names.
+
+    The folder is listed and compared with the manifest before any data is
+    read, so each run scans only newly landed files. New files are read by
+    header, typed by ``layout`` and committed as in ``ingest_new_files``.
+    """
+    done = {r[0] for r in done_files(spark, manifest_dir).collect()}
+    new_paths = [p for p in list_files(spark, landing_dir, pattern) if p.rsplit("/", 1)[-1] not in done]
+    if not new_paths:
+        return []
+    landed = apply_layout(scan_files(spark, new_paths), layout)
+    return ingest_new_files(spark, landed, table_dir, manifest_dir, keep=keep)
+
+
 def read_ingested(spark: SparkSession, table_dir: str, schema: StructType, columns: Sequence[str] | None = None) -> DataFrame:
     """The ingested table with the input's column order; empty when nothing was written yet."""
     columns = list(columns or schema.fieldNames())

@@ -105,3 +105,30 @@ def test_incremental_file_without_kept_rows_is_recorded(spark, scratch):
     assert ingest_new_files(spark, spark.createDataFrame(land, SCHEMA), table, manifest) == ["z.csv"]
     assert read_ingested(spark, table, schema).count() == 0
     assert ingest_new_files(spark, spark.createDataFrame(land, SCHEMA), table, manifest) == []
+
+
+def test_csv_landing_is_ingested_file_by_file(spark, scratch):
+    from homeledger.streaming.incremental import ingest_new_csv_files
+
+    landing, table, manifest = (os.path.join(scratch, x) for x in ("landing", "table", "manifest"))
+    os.makedirs(landing)
+    layout = [("source_file", "string"), ("ListingKey", "string"), ("ListingKeyNumeric", "bigint"),
+              ("PropertyType", "string"), ("ClosePrice", "double")]
+
+    def land(name, text):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+
+    land("sold_2024_06.csv", "ListingKey,PropertyType,ClosePrice\nk1,Residential,100\nk1,Residential,100\nk2,Land,5\n")
+    assert ingest_new_csv_files(spark, landing, layout, table, manifest) == ["sold_2024_06.csv"]
+    # the next month's file adds a column and reorders the others
+    land("sold_2024_07.csv", "ClosePrice,ListingKeyNumeric,ListingKey,PropertyType\n250.5,7,k3,Residential\n9,8,k4,Residential \n")
+    assert ingest_new_csv_files(spark, landing, layout, table, manifest) == ["sold_2024_07.csv"]
+    assert ingest_new_csv_files(spark, landing, layout, table, manifest) == []
+    schema = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in layout)).schema
+    rows = sorted(tuple(r) for r in read_ingested(spark, table, schema).collect())
+    assert rows == [
+        ("sold_2024_06.csv", "k1", None, "Residential", 100.0),
+        ("sold_2024_06.csv", "k1", None, "Residential", 100.0),
+        ("sold_2024_07.csv", "k3", 7, "Residential", 250.5),
+    ]
