@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
 
     builder = SparkSession.builder.appName(f"homeledger-{args.job}")
     if args.master:
-        builder = builder.master(args.master)
+        # a local run starts no web UI; under spark-submit the cluster's settings decide
+        builder = builder.master(args.master).config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     write_table(registry[args.job](spark, args.base_dir), args.out, fmt=args.format)
     return 0
