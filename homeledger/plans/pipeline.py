@@ -9,10 +9,12 @@ stage back from its written table also cuts the lineage between stages.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from homeledger.operators import distributions, market, profiling, quality, rates
 from homeledger.operators.filters import residential
@@ -28,20 +30,46 @@ STAGE_OUTPUTS = {
 }
 
 
+# Tables that ``partition_by`` applies to.
+PARTITIONABLE = ("enriched", "cleaned")
+
+
 @dataclass
 class FeedPipeline:
+    """The stages of one feed under ``work_dir``.
+
+    ``partition_by`` (for example ``("year_month",)``) writes the enriched and
+    cleaned tables partitioned on disk, so later reads filtered by month prune
+    whole folders. Rows arrive mostly grouped by month (monthly files), so
+    each task writes few partitions; the stored schema keeps the original
+    column order and types when the tables are read back.
+    """
+
     spark: SparkSession
     feed: Feed
     work_dir: str
+    partition_by: tuple[str, ...] = ()
 
     def path(self, name: str) -> str:
         return f"{self.work_dir.rstrip('/')}/{self.feed.name}/{name}"
 
+    def _partitioned(self, name: str) -> bool:
+        return bool(self.partition_by) and name in PARTITIONABLE
+
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if not self._partitioned(name):
+            return self.spark.read.parquet(self.path(name))
+        stored = self.spark.read.parquet(self.path(f"{name}_schema")).first()["schema"]
+        schema = T.StructType.fromJson(json.loads(stored))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*[f"`{c}`" for c in schema.fieldNames()])
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
-        write_table(df, self.path(name))
+        if self._partitioned(name):
+            schema = self.spark.createDataFrame([(df.schema.json(),)], "schema string")
+            write_table(schema.coalesce(1), self.path(f"{name}_schema"))
+            write_table(df, self.path(name), partition_by=list(self.partition_by))
+        else:
+            write_table(df, self.path(name))
         return self._read(name)
 
     def done(self, stage: str) -> bool:

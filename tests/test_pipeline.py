@@ -57,3 +57,20 @@ def test_stop_between_a_stage_table_and_its_reports(spark, sf0001, scratch):
     FeedPipeline(spark, SOLD, scratch).run(extract, rates)
     assert pipeline.done("enrich") and pipeline.done("clean")
     assert pipeline.report("join_check").first()["rows_equal"]
+
+
+def test_month_partitioned_tables_read_back_unchanged(spark, sf001, scratch):
+    extract, rates = read_extract(spark, sf001, SOLD), read_rates_raw(spark, sf001)
+    flat = FeedPipeline(spark, SOLD, os.path.join(scratch, "flat")).run(extract, rates)
+    parted = FeedPipeline(spark, SOLD, os.path.join(scratch, "parted"), partition_by=("year_month",))
+    result = parted.run(extract, rates)
+    assert result.columns == flat.columns and result.dtypes == flat.dtypes
+    assert _sorted(result) == _sorted(flat)
+    folders = os.listdir(parted.path("cleaned"))
+    assert any(f.startswith("year_month=2025-") for f in folders)
+    assert result.filter("year_month IS NULL").count() == flat.filter("year_month IS NULL").count()
+    plan = result.filter("year_month = '2025-03'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year_month" in plan
+    # a restart reads the stored layout back
+    again = FeedPipeline(spark, SOLD, os.path.join(scratch, "parted"), partition_by=("year_month",)).run(extract.limit(0), rates)
+    assert again.columns == flat.columns and again.count() == flat.count()
