@@ -37,11 +37,12 @@ def table_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
     return _both(frames)
 
 
-TABLE_SHAPES_SQL = """
-SELECT 'sold' AS feed, 'all' AS stage, count(*) AS rows, 35::BIGINT AS columns FROM sold_extract
-UNION ALL SELECT 'sold', 'residential', count(*), 35::BIGINT FROM sold_extract WHERE PropertyType = 'Residential'
-UNION ALL SELECT 'listing', 'all', count(*), 47::BIGINT FROM listing_extract
-UNION ALL SELECT 'listing', 'residential', count(*), 47::BIGINT FROM listing_extract WHERE PropertyType = 'Residential'"""
+TABLE_SHAPES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed.name}' AS feed, '{stage}' AS stage, count(*) AS rows, {len(LAYOUTS[feed.name])}::BIGINT AS columns "
+    f"FROM {feed.table}{where}"
+    for feed in FEEDS
+    for stage, where in (("all", ""), ("residential", " WHERE PropertyType = 'Residential'"))
+)
 
 
 def schema_profile_sold(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.operators import rates
 from homeledger.plans.common import enriched_feed, monthly_rates_table, residential_extract
 from homeledger.plans.sqlparts import MONTHLY_RATES_BODY, date_sql, enriched_sql, pct_sql, residential_sql
-from homeledger.schema import FEEDS, LISTING, SOLD
+from homeledger.schema import FEEDS, LAYOUTS, LISTING, SOLD
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.session import new_run_dir
 from homeledger.sources.tables import read_rates_raw
@@ -152,10 +152,10 @@ RATE_MONTH_RANGE_SQL = _feeds_sql(
     lambda feed, t: f"SELECT '{feed}' AS feed, min(year_month) AS first_month, max(year_month) AS last_month FROM {t}"
 )
 
-JOIN_ROW_CHECK_SQL = (
-    f"""SELECT 'sold' AS feed, b.n AS rows_before, a.n AS rows_after, 35::BIGINT AS columns_before, 37::BIGINT AS columns_after, b.n = a.n AS rows_equal
-FROM (SELECT count(*) AS n FROM {residential_sql('sold_extract')}) b, (SELECT count(*) AS n FROM {enriched_sql('sold_extract', 'CloseDate')}) a
-UNION ALL
-SELECT 'listing', b.n, a.n, 47::BIGINT, 49::BIGINT, b.n = a.n
-FROM (SELECT count(*) AS n FROM {residential_sql('listing_extract')}) b, (SELECT count(*) AS n FROM {enriched_sql('listing_extract', 'ListingContractDate')}) a"""
+JOIN_ROW_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed.name}' AS feed, b.n AS rows_before, a.n AS rows_after, {len(LAYOUTS[feed.name])}::BIGINT AS columns_before,
+       {len(LAYOUTS[feed.name]) + 2}::BIGINT AS columns_after, b.n = a.n AS rows_equal
+FROM (SELECT count(*) AS n FROM {residential_sql(feed.table)}) b,
+     (SELECT count(*) AS n FROM {enriched_sql(feed.table, feed.month_date_column)}) a"""
+    for feed in FEEDS
 )
