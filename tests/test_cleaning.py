@@ -44,6 +44,7 @@ def test_duplicate_pairs(spark):
 
 
 def test_clean_types_dates_and_adds_flags(spark):
+    # a made-up enriched row, padded with empty rows so the note column is 10 of 11 null
     rows = [("f", "k", "2024-01-05", "bad", "2024-01-01", None, "2024-01", 6.5, "", 34.0, -118.0, 1.0)]
     schema = (
         "source_file string, ListingKey string, CloseDate string, PurchaseContractDate string, ListingContractDate string, "

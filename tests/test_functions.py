@@ -56,6 +56,7 @@ def test_rounded_percent_is_exact_half_even(spark):
 
 
 def test_flags_never_null_and_null_operands_are_false(spark):
+    # made-up listing rows
     rows = [
         # lat null, lon -130: the longitude alone puts the point outside the box
         (None, -130.0, None, None, None, None, None, None, None, None),

@@ -24,6 +24,7 @@ SCHEMA = (
 
 
 def _rows(file, n, offset=0):
+    """Made-up listing rows for the tests, cycling through property types, prices, dates and coordinates."""
     out = []
     for i in range(n):
         kind = ["Residential", "Residential", "Residential ", "residential", None, "Land"][i % 6]
@@ -73,6 +74,7 @@ def test_rate_enrichment_stream(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "out", "ckpt"))
     schema = spark.createDataFrame([], SCHEMA).schema
     _land(spark, landing, "a", _rows("a.csv", 12))
+    # made-up monthly rates
     monthly = spark.createDataFrame([("2024-01", 4, 6.5), ("2023-12", 4, 6.25)], "year_month string, weeks bigint, rate_30yr_fixed double")
     start_rate_enrichment_stream(extract_stream(spark, landing, schema), monthly, "CloseDate", out, ckpt)
     rows = spark.read.parquet(out).collect()
