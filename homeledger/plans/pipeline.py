@@ -105,6 +105,18 @@ class FeedPipeline:
             write_table(quality.flag_summary(written), self.path("flag_summary"))
         return self._read("cleaned")
 
+    def profile(self, extract: DataFrame, top: int = 10) -> DataFrame:
+        """Write every profiling report under ``profile/``; return the residential table without sparse columns.
+
+        Reports already written are skipped, so a stopped profiling run
+        resumes with the first missing report.
+        """
+        reports = profile_feed(extract, self.feed, top)
+        for name, report in reports.items():
+            if name != "without_sparse" and not stage_done(self.spark, self.path(f"profile/{name}")):
+                write_table(report, self.path(f"profile/{name}"))
+        return reports["without_sparse"]
+
     def run(self, extract: DataFrame, rates_raw: DataFrame) -> DataFrame:
         """All three stages, each skipped when already finished."""
         return self.clean(self.enrich(self.ingest(extract), rates_raw))

@@ -74,3 +74,13 @@ def test_month_partitioned_tables_read_back_unchanged(spark, sf001, scratch):
     # a restart reads the stored layout back
     again = FeedPipeline(spark, SOLD, os.path.join(scratch, "parted"), partition_by=("year_month",)).run(extract.limit(0), rates)
     assert again.columns == flat.columns and again.count() == flat.count()
+
+
+def test_profile_stage_writes_every_report(spark, sf0001, scratch):
+    pipeline = FeedPipeline(spark, SOLD, scratch)
+    table = pipeline.profile(read_extract(spark, sf0001, SOLD))
+    names = sorted(os.listdir(os.path.join(scratch, "sold", "profile")))
+    assert "top_counties" in names and "histograms" in names and "without_sparse" not in names
+    assert all(stage_done(spark, pipeline.path(f"profile/{n}")) for n in names)
+    assert pipeline.report("profile/top_counties").count() <= 10
+    assert "BuilderName" not in table.columns
