@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (a table of part files) rather than a single file."""
+    hpath, fs = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stage_done(spark: SparkSession, path: str) -> bool:
     """A table write finished when its committer left the ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

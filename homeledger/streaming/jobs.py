@@ -7,12 +7,16 @@ under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from homeledger.functions.flags import FLAG_NAMES
 
 from homeledger.plans.common import monthly_rates_table
 from homeledger.plans.quality import FLAG_SUMMARY_LISTING_SQL
 from homeledger.plans.sqlparts import enriched_sql, residential_sql
-from homeledger.schema import LISTING, SOLD, Feed
+from homeledger.schema import LISTING, MONTH_KEY, RATE_COLUMN, SOLD, Feed
 from homeledger.session import new_run_dir
+from homeledger.sources.sinks import is_directory, path_exists
 from homeledger.sources.tables import read_extract
 from homeledger.streaming.incremental import ingest_new_files, read_ingested
 from homeledger.streaming.stream import (
@@ -24,26 +28,34 @@ from homeledger.streaming.stream import (
 )
 
 
-def _schema(spark: SparkSession, base_dir: str, feed: Feed):
+def _schema(spark: SparkSession, base_dir: str, feed: Feed) -> T.StructType:
     return read_extract(spark, base_dir, feed).schema
 
 
 def _stream(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
-    return extract_stream(spark, base_dir, _schema(spark, base_dir, feed), pattern=f"{feed.table}.parquet")
+    """The landed table of a feed as a stream: its folder of part files, or the single file itself."""
+    path = f"{base_dir.rstrip('/')}/{feed.table}.parquet"
+    schema = _schema(spark, base_dir, feed)
+    if is_directory(spark, path):
+        return extract_stream(spark, path, schema, pattern="*.parquet")
+    return extract_stream(spark, base_dir, schema, pattern=f"{feed.table}.parquet")
 
 
 def stream_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the listing extract, append its residential rows, and return the output table."""
     run = new_run_dir(spark, "stream_listing_ingest")
     start_residential_stream(_stream(spark, base_dir, LISTING), f"{run}/table", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/table")
+    return spark.read.schema(_schema(spark, base_dir, LISTING)).parquet(f"{run}/table")
 
 
 def stream_listing_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running true counts of the twelve flags over the residential rows of the listing stream."""
     run = new_run_dir(spark, "stream_listing_flag_counts")
     start_flag_counts_stream(_stream(spark, base_dir, LISTING), f"{run}/counts", f"{run}/checkpoint")
-    return flag_counts_long(spark.read.parquet(f"{run}/counts"))
+    schema = ", ".join(f"{name} bigint" for name in FLAG_NAMES)
+    if not path_exists(spark, f"{run}/counts"):
+        return flag_counts_long(spark.createDataFrame([tuple(0 for _ in FLAG_NAMES)], schema))
+    return flag_counts_long(spark.read.schema(schema).parquet(f"{run}/counts"))
 
 
 def stream_sold_rate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,7 +64,11 @@ def stream_sold_rate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame
     start_rate_enrichment_stream(
         _stream(spark, base_dir, SOLD), monthly_rates_table(spark, base_dir), SOLD.month_date_column, f"{run}/table", f"{run}/checkpoint"
     )
-    return spark.read.parquet(f"{run}/table")
+    schema = T.StructType(
+        _schema(spark, base_dir, SOLD).fields
+        + [T.StructField(MONTH_KEY, T.StringType()), T.StructField(RATE_COLUMN, T.DoubleType())]
+    )
+    return spark.read.schema(schema).parquet(f"{run}/table")
 
 
 def _incremental(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:

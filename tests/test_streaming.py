@@ -134,3 +134,18 @@ def test_csv_landing_is_ingested_file_by_file(spark, scratch):
         ("sold_2024_06.csv", "k1", None, "Residential", 100.0),
         ("sold_2024_07.csv", "k3", 7, "Residential", 250.5),
     ]
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    from homeledger.plans import ingest, rates
+    from homeledger.streaming import jobs
+
+    # the same landed tables, stored the way Spark writes them: folders of part files
+    for name in ("sold_extract", "listing_extract", "rate_weekly_raw"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert _sorted(jobs.stream_listing_ingest(spark, scratch)) == _sorted(ingest.ingest_listing_extracts(spark, sf0001))
+    enriched = jobs.stream_sold_rate_enrichment(spark, scratch)
+    assert enriched.columns[-2:] == ["year_month", "rate_30yr_fixed"]
+    assert _sorted(enriched) == _sorted(rates.enrich_sold_with_rates(spark, sf0001))
+    counts = {r["flag"]: r["true_count"] for r in jobs.stream_listing_flag_counts(spark, scratch).collect()}
+    assert counts == {r["flag"]: r["true_count"] for r in quality.flag_summary(quality.add_quality_flags(residential(spark.read.parquet(os.path.join(sf0001, "listing_extract.parquet"))))).collect()}
