@@ -32,12 +32,17 @@ def _schema(spark: SparkSession, base_dir: str, feed: Feed) -> T.StructType:
     return read_extract(spark, base_dir, feed).schema
 
 
+# Part files of a table folder taken per micro-batch: large enough that per-batch
+# overhead stays small, bounded so that replaying a backlog never makes one huge batch.
+PART_FILES_PER_TRIGGER = 1000
+
+
 def _stream(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
     """The landed table of a feed as a stream: its folder of part files, or the single file itself."""
     path = f"{base_dir.rstrip('/')}/{feed.table}.parquet"
     schema = _schema(spark, base_dir, feed)
     if is_directory(spark, path):
-        return extract_stream(spark, path, schema, pattern="*.parquet")
+        return extract_stream(spark, path, schema, pattern="*.parquet", files_per_trigger=PART_FILES_PER_TRIGGER)
     return extract_stream(spark, base_dir, schema, pattern=f"{feed.table}.parquet")
 
 

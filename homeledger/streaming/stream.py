@@ -21,7 +21,11 @@ from homeledger.operators.rates import enrich_with_rates
 def extract_stream(
     spark: SparkSession, source_dir: str, schema: StructType, pattern: str = "*.parquet", files_per_trigger: int = 1
 ) -> DataFrame:
-    """Files matching ``pattern`` in ``source_dir`` as a stream with a fixed schema."""
+    """Files matching ``pattern`` in ``source_dir`` as a stream with a fixed schema.
+
+    One file per micro-batch suits a landing folder of monthly files; a folder
+    of part files takes many per batch.
+    """
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", pattern)
