@@ -69,12 +69,16 @@ def grouped_median(
     Exact by default: rows are counted per (key, value) first, so a county
     holding a large share of rows is spread over every reducer, and its
     median runs over one entry per distinct price. ``approximate`` bounds the
-    memory per group with ``percentile_approx``.
+    memory per group with ``percentile_approx``: the mean of its lower and
+    upper middle values, which is the exact median while a group is small
+    enough for the sketch to be exact, and within ``n/accuracy`` ranks of the
+    middle beyond that.
     """
     v = F.col(value).cast("double")
     keyed = df.filter(F.col(key).isNotNull())
     if approximate:
-        return keyed.groupBy(key).agg(F.count(v).alias("n"), F.percentile_approx(v, 0.5, accuracy).alias(name))
+        middle = F.percentile_approx(v, [0.5, 0.5 + 1e-9], accuracy)
+        return keyed.groupBy(key).agg(F.count(v).alias("n"), ((middle[0] + middle[1]) / 2).alias(name))
     q = exact_percentiles(keyed.select(key, v.alias("value")), [key], [0.5])
     return q.select(key, "n", F.col("q")[0].alias(name))
 

@@ -40,3 +40,41 @@ def test_file_column_presence_marks_absent_columns(spark):
     df = spark.createDataFrame(rows, "source_file string, added bigint, v string")
     got = {(r["source_file"], r["column"]): (r["rows"], r["non_null"], r["absent"]) for r in profiling.file_column_presence(df).collect()}
     assert got[("f1", "added")] == (2, 0, True) and got[("f2", "added")] == (1, 1, False) and got[("f2", "v")] == (1, 0, True)
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approx_county_median_within_rank_bound(spark, data_root, folder):
+    from homeledger.operators.distributions import exact_percentiles
+    from homeledger.operators.filters import residential
+    from homeledger.plans import market
+
+    base = os.path.join(data_root, folder)
+    approx = {r["CountyOrParish"]: r for r in market.approx_county_median_close_price(spark, base).collect()}
+    rows = residential(read_extract(spark, base, FEEDS[0])).filter(F.col("CountyOrParish").isNotNull())
+    bounds = exact_percentiles(rows.select("CountyOrParish", F.col("ClosePrice").alias("value")), ["CountyOrParish"], [0.49, 0.51])
+    exact = {r["CountyOrParish"]: r for r in bounds.collect()}
+    assert set(approx) == set(exact)
+    for county, r in approx.items():
+        assert r["n"] == exact[county]["n"]
+        if r["n"] == 0:
+            assert r["median_price"] is None
+        else:
+            lo, hi = exact[county]["q"]
+            assert lo <= r["median_price"] <= hi, county
+
+
+@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
+def test_approx_percentile_summary_within_rank_bound(spark, data_root, folder):
+    from homeledger.operators import distributions as dist
+    from homeledger.operators.filters import residential
+    from homeledger.schema import KEY_NUMERIC_COLUMNS
+
+    rows = residential(read_extract(spark, os.path.join(data_root, folder), FEEDS[0]))
+    approx = {r["column"]: r for r in dist.approx_percentile_summary(rows, KEY_NUMERIC_COLUMNS).collect()}
+    levels = [x for p in dist.SUMMARY_LEVELS for x in (max(p - 0.01, 0.0), min(p + 0.01, 1.0))]
+    exact = {r["column"]: r for r in dist.column_percentiles(rows, KEY_NUMERIC_COLUMNS, [0.0, 1.0, *levels]).collect()}
+    for c in KEY_NUMERIC_COLUMNS:
+        q = exact[c]["q"]
+        assert (approx[c]["min"], approx[c]["max"]) == (q[0], q[1])
+        for i, name in enumerate(dist.SUMMARY_NAMES):
+            assert q[2 + 2 * i] <= approx[c][name] <= q[3 + 2 * i], (c, name)
