@@ -49,7 +49,8 @@ def ingest_new_files(
     splits a large backlog into several bounded commits instead.
     """
     offered = landed.select(file_column).distinct()
-    new = [r[0] for r in offered.join(done_files(spark, manifest_dir), file_column, "left_anti").collect()]
+    done = done_files(spark, manifest_dir).withColumnRenamed("source_file", file_column)
+    new = [r[0] for r in offered.join(done, file_column, "left_anti").collect()]
     new.sort()
     step = files_per_commit or max(len(new), 1)
     for start in range(0, len(new), step):
