@@ -11,10 +11,12 @@ from homeledger.sources.tables import read_extract, read_rates_raw
 
 
 def residential_extract(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
+    """Residential rows of a feed's landed table; the filter is pushed into the Parquet scan."""
     return residential(read_extract(spark, base_dir, feed))
 
 
 def monthly_rates_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly mortgage-rate series computed from the landed weekly table (one row per month)."""
     return monthly_average(read_rates_raw(spark, base_dir))
 
 
