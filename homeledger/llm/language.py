@@ -18,7 +18,9 @@ UNDETERMINED = "und"
 PASSAGES, PASSAGE_CHARS = 64, 1500
 PIECE_BYTES = 2048
 COMPRESSION_LEVEL = 6
-MIN_SCORE = 0.005
+MIN_SCORE = 0.002
+#: Shorter texts are too small for a margin to mean anything, so a narrow one isn't held against them.
+MARGIN_CHARS = 200
 
 
 def letters_only(text: Column) -> Column:
@@ -96,7 +98,7 @@ def identify_languages(df: DataFrame, dictionaries: dict[str, bytes], text: str
     return (
         found.withColumn("lang_pred", lang)
         .withColumn("score", score)
-        .withColumn("rejected", (lang == UNDETERMINED) | (score < min_score))
+        .withColumn("rejected", (lang == UNDETERMINED) | ((score < min_score) & (F.char_length(text) >= MARGIN_CHARS)))
         .drop("language found")
     )
 
