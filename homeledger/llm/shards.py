@@ -23,10 +23,13 @@ VIRTUAL_NODES = 64
 
 
 def ring_owners(spark: SparkSession, n_shards: int, virtual_nodes: int = VIRTUAL_NODES) -> list[int]:
-    """The shard that owns each cell: the one whose virtual node comes next, clockwise."""
+    """The shard that owns each cell: the one whose virtual node comes next, clockwise.
+
+    A shard's virtual nodes don't depend on how many shards there are, so one more shard takes cells only into itself.
+    """
     nodes = (
         spark.range(n_shards * virtual_nodes)
-        .select(_cell(F.xxhash64(F.lit("virtual node"), "id")).alias("cell"), (F.col("id") % n_shards).alias("shard"))
+        .select(_cell(F.xxhash64(F.lit("virtual node"), "id")).alias("cell"), F.floor(F.col("id") / virtual_nodes).alias("shard"))
         .groupBy("cell")
         .agg(F.min("shard").alias("shard"))
         .orderBy("cell")
