@@ -169,12 +169,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     The component is the smallest key that a document reaches over links; that document is kept. A text of fewer than
     five words has its word sequence as its only shingle. A missing text or one without words is linked with nothing.
     Keys should be unique whole numbers; rows that share a key count as copies of one document only if texts agree.
+    A row without a key stands for no group; its ``kept`` is null.
     """
     profile = F.pandas_udf(_profiles, "n_shingles long, digest binary, signature binary")
     rows = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = stored(rows.select("doc_id", profile("text").alias("profile")).select("doc_id", "profile.*"), "profiles")
     classes = stored(
-        profiles.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("of")).select("digest", "of.*"),
+        profiles.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("of")).select("digest", "of.*"),
         "classes",
     )
 

@@ -84,7 +84,7 @@ def _nearest(edges: DataFrame, by: str, n: int) -> DataFrame:
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """The graph ``node``, ``near``, ``score`` of a table of different unit vectors (``id``, ``unit``)."""
     n = vectors.count()
-    bits = max(1, int(np.ceil(np.log2(max(2, n / CELL_ROWS)))))
+    bits = int(np.ceil(np.log2(max(1, n / CELL_ROWS))))  # few vectors share one cell, so all of them meet
     cells = vectors.select("id", "unit", F.explode(_cells(bits)("unit")).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"))
     dealt = cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
