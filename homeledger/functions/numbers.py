@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A signed decimal number with an optional exponent: ``-5``, ``3.0``, ``.5``, ``1e3``.
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Digits with at most one point and nothing else; ``.`` and empty text fail.
-PLAIN_DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _as_column(col: Column | str) -> Column:

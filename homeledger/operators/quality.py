@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.dates import parse_date
 from homeledger.functions.flags import FLAG_GROUPS, FLAG_NAMES, geo_checks, quality_flag_columns
-from homeledger.functions.numbers import percent
-from homeledger.schema import COPY_SUFFIX, DATE_COLUMNS, SPARSE_THRESHOLD_PCT, Feed
+from homeledger.functions.numbers import coerce_numeric, percent
+from homeledger.schema import COPY_SUFFIX, DATE_COLUMNS, NUMERIC_COLUMNS, SPARSE_THRESHOLD_PCT, Feed
 
 
 def add_quality_flags(df: DataFrame, dates_typed: bool = False, geo_variant: str = "regional") -> DataFrame:
@@ -187,10 +187,11 @@ def drop_duplicate_columns(df: DataFrame, originals: Sequence[str], suffix: str
 
 
 def apply_cleaning(df: DataFrame, plan: CleaningPlan) -> DataFrame:
-    """Drop the planned columns, type the four dates, append the flags."""
+    """Drop the planned columns, type the dates and any numbers that are still text, append the flags."""
     kept = df.drop(*plan.dropped)
     text = {c for c, t in kept.dtypes if t == "string"}
     typed = kept.withColumns({c: parse_date(c) for c in DATE_COLUMNS if c in text})
+    typed = coerce_numeric(typed, [c for c in NUMERIC_COLUMNS if c in text])
     return add_quality_flags(typed, dates_typed=True)
 
 
@@ -209,6 +210,13 @@ def cleaning_audit_rows(feed_name: str, plan: CleaningPlan, rows_after: int | No
     return out or [(feed_name, None, None, *base)]
 
 
+def copy_pair_rows(plan: CleaningPlan) -> list[tuple]:
+    """Each repeated-header copy with its original, the rows in which they differ, and whether they are equal."""
+    return [(copy, original, differing, differing == 0) for original, copy, differing in plan.pair_report]
+
+
+COPY_PAIR_SCHEMA = "column string, original string, differing_rows bigint, equal boolean"
+
 CLEANING_AUDIT_SCHEMA = (
     "feed string, column string, reason string, rows_before bigint, rows_after bigint, columns_before bigint, columns_after bigint"
 )

@@ -17,8 +17,8 @@ from homeledger.functions.dates import month_key, parse_date
 from homeledger.functions.numbers import is_plain_decimal, percent
 from homeledger.schema import MONTH_KEY, RATE_COLUMN
 
-# Rates are read as exact decimals with up to eight decimal places.
-RATE_DECIMAL = "decimal(24,8)"
+# Rates are read as exact decimals with up to 26 digits before the point and twelve after it.
+RATE_DECIMAL = "decimal(38,12)"
 
 
 def typed_weekly(raw: DataFrame, date_column: str = "observation_date", rate_column: str = "rate") -> DataFrame:
@@ -116,9 +116,14 @@ def latest_rates(monthly: DataFrame, n: int = 5) -> DataFrame:
 
 
 def join_row_check(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Row and column counts before and after the rate join, in one aggregate per side."""
+    """Row and column counts before and after the rate join, in one aggregate per side.
+
+    Rows with and without a rate are counted apart: a plain row count needs no column of the rates, and the optimizer
+    would answer it without the join that is to be checked.
+    """
+    joined_rows = F.count(RATE_COLUMN) + F.count_if(F.col(RATE_COLUMN).isNull())
     b = before.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("_k", F.lit(1))
-    a = after.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("_k", F.lit(1))
+    a = after.agg(joined_rows.alias("rows_after")).withColumn("_k", F.lit(1))
     return b.join(a, "_k").select(
         "rows_before",
         "rows_after",

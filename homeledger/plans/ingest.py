@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.plans.sqlparts import residential_sql
-from homeledger.schema import LISTING, SOLD, Feed
+from homeledger.schema import LAYOUTS, LISTING, SOLD, Feed
 from homeledger.session import new_run_dir
+from homeledger.sources.sinks import write_table
 from homeledger.sources.tables import read_extract, read_rates_raw
 
 
@@ -30,6 +32,22 @@ INGEST_SOLD_EXTRACTS_SQL = f"SELECT * FROM {residential_sql('sold_extract')}"
 INGEST_LISTING_EXTRACTS_SQL = f"SELECT * FROM {residential_sql('listing_extract')}"
 
 
+def combined_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the combined table of each feed, all property types included, and return both aligned by column name."""
+    combined = []
+    for feed in (LISTING, SOLD):
+        path = new_run_dir(spark, f"combined_{feed.name}")
+        write_table(read_extract(spark, base_dir, feed), path)
+        combined.append(spark.read.parquet(path).select(F.lit(feed.name).alias("feed"), "*"))
+    return combined[0].unionByName(combined[1], allowMissingColumns=True)
+
+
+_SOLD_COLUMNS = {name for name, _ in LAYOUTS[SOLD.name]}
+COMBINED_EXTRACTS_SQL = "SELECT 'listing' AS feed, * FROM listing_extract\nUNION ALL\nSELECT 'sold', {} FROM sold_extract".format(
+    ", ".join(name if name in _SOLD_COLUMNS else "NULL" for name, _ in LAYOUTS[LISTING.name])
+)
+
+
 def _end_to_end(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
     pipeline = FeedPipeline(spark, feed, new_run_dir(spark, f"end_to_end_{feed.name}"))
     return pipeline.run(read_extract(spark, base_dir, feed), read_rates_raw(spark, base_dir))

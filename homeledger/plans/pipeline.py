@@ -26,7 +26,7 @@ from homeledger.sources.sinks import stage_done, write_table
 STAGE_OUTPUTS = {
     "ingest": ("combined", "ingest_audit", "residential"),
     "enrich": ("monthly_rates", "enriched", "join_check", "unmatched_months"),
-    "clean": ("cleaned", "cleaning_audit", "flag_summary"),
+    "clean": ("cleaned", "cleaning_audit", "copy_pairs", "flag_summary"),
 }
 
 
@@ -94,7 +94,7 @@ class FeedPipeline:
         return self._read("enriched")
 
     def clean(self, enriched: DataFrame) -> DataFrame:
-        """Write the cleaned table, the cleaning audit and the flag summary."""
+        """Write the cleaned table, the cleaning audit, the copy-pair report and the flag summary."""
         if not self.done("clean"):
             cleaned, plan = quality.clean(enriched, self.feed)
             written = self._write(cleaned, "cleaned")
@@ -102,6 +102,8 @@ class FeedPipeline:
                 quality.cleaning_audit_rows(self.feed.name, plan, written.count()), quality.CLEANING_AUDIT_SCHEMA
             )
             write_table(audit.coalesce(1), self.path("cleaning_audit"))
+            pairs = self.spark.createDataFrame(quality.copy_pair_rows(plan), quality.COPY_PAIR_SCHEMA)
+            write_table(pairs.coalesce(1), self.path("copy_pairs"))
             write_table(quality.flag_summary(written), self.path("flag_summary"))
         return self._read("cleaned")
 

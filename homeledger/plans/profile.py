@@ -68,6 +68,32 @@ def _schema_sql(feed: Feed) -> str:
     )
 
 
+def schema_profile_all_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, name, type and non-null count of every column over all property types, per feed."""
+    sold, listing = (
+        profiling.schema_profile(read_extract(spark, base_dir, feed)).select(F.lit(feed.name).alias("feed"), "*") for feed in (SOLD, LISTING)
+    )
+    return sold.unionByName(listing)
+
+
+SCHEMA_PROFILE_ALL_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{feed.name}' AS feed, {i + 1}::INTEGER AS position, '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM {feed.table}"
+    for feed in (SOLD, LISTING)
+    for i, (c, t) in enumerate(LAYOUTS[feed.name])
+)
+
+
+def distinct_property_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct property types of each feed exactly as stored, null included."""
+    sold, listing = (
+        read_extract(spark, base_dir, feed).select(F.lit(feed.name).alias("feed"), F.col("PropertyType").alias("property_type")) for feed in (SOLD, LISTING)
+    )
+    return sold.unionByName(listing).distinct()
+
+
+DISTINCT_PROPERTY_TYPES_SQL = """SELECT DISTINCT 'sold' AS feed, PropertyType AS property_type FROM sold_extract
+UNION ALL SELECT DISTINCT 'listing', PropertyType FROM listing_extract"""
+
 SCHEMA_PROFILE_SOLD_SQL = _schema_sql(SOLD)
 SCHEMA_PROFILE_LISTING_SQL = _schema_sql(LISTING)
 

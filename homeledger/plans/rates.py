@@ -132,6 +132,17 @@ FROM (SELECT * FROM {enriched_sql('sold_extract', 'CloseDate')} WHERE rate_30yr_
       ORDER BY year_month NULLS FIRST, CloseDate NULLS FIRST, ListingKey NULLS FIRST, source_file NULLS FIRST LIMIT 5)"""
 
 
+def unmatched_rate_rows_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enriched listing row without a rate, with its date and month, to see why it has none."""
+    enriched = enriched_feed(spark, base_dir, LISTING).where(F.col("rate_30yr_fixed").isNull())
+    return enriched.select("ListingKey", "source_file", "ListingContractDate", "year_month", "rate_30yr_fixed")
+
+
+UNMATCHED_RATE_ROWS_LISTING_SQL = f"""
+SELECT ListingKey, source_file, ListingContractDate, year_month, rate_30yr_fixed
+FROM {enriched_sql('listing_extract', 'ListingContractDate')} WHERE rate_30yr_fixed IS NULL"""
+
+
 def join_row_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per feed: rows and columns before and after the rate join, showing no row was lost or added."""
     frames = []

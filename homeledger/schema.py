@@ -25,6 +25,9 @@ KEY_NUMERIC_COLUMNS = (
     "YearBuilt",
 )
 
+# All numeric columns that cleaning types where they arrive as text.
+NUMERIC_COLUMNS = (*KEY_NUMERIC_COLUMNS, "LotSizeSquareFeet", "Latitude", "Longitude")
+
 # Transaction dates, stored as text in the extracts and typed by cleaning.
 DATE_COLUMNS = (
     "CloseDate",

@@ -17,8 +17,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
-    """All monthly files of a feed as one table, with ``source_file`` per row."""
-    return read_table(spark, base_dir, feed.table)
+    """All monthly files of a feed as one table, with ``source_file`` per row.
+
+    Part files align by column name; a column that only some of them have is null in the rows of the others.
+    """
+    return spark.read.option("mergeSchema", "true").parquet(f"{base_dir.rstrip('/')}/{feed.table}.parquet")
 
 
 def read_rates_raw(spark: SparkSession, base_dir: str) -> DataFrame:
