@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a text corpus for training a language model.
 
 Each stage takes the documents that the stage before it kept and, but for the last, returns documents with the same
-columns. ``run`` writes every stage's result to the shared work folder and reads it back for the next one.
+columns. ``run`` writes every stage's result to the shared work folder and reads it back for the next one. Documents
+are told apart by ``doc_id``, so the first stage drops rows without one; rows repeated under one id stay together.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.llm.bpe import decode, encode, tokenizer_definition
+from homeledger.llm.bpe import encode, tokenizer_definition
 from homeledger.llm.language import identify_languages, train_dictionaries
 from homeledger.llm.mixing import LANGUAGE_WEIGHTS, mixing_rates
 from homeledger.llm.neardup import near_duplicates
@@ -19,7 +20,7 @@ from homeledger.llm.tables import stored
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is missing, has no letter, or is close to no language more than to another."""
-    return identify_languages(docs, train_dictionaries(docs)).where(~F.col("rejected")).select(docs.columns)
+    return identify_languages(docs, train_dictionaries(docs)).where(~F.col("rejected") & F.col("doc_id").isNotNull()).select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +36,15 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of languages that fall short of their share; every document stays at least once."""
-    rates = mixing_rates(docs, LANGUAGE_WEIGHTS).select(F.col("id").alias("doc_id"), "copies")
-    repeated = docs.join(rates, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    rates = mixing_rates(docs, LANGUAGE_WEIGHTS).select(F.col("id").alias("doc_id"), F.col("copies").alias("times in the mix"))
+    found = docs.join(rates, "doc_id").select(*[f"`{c}`" for c in docs.columns], F.explode(F.sequence(F.lit(1), F.col("times in the mix"))))
+    return found.select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``exact`` says whether the ids decode to the very same text."""
-    definition = tokenizer_definition()
-    exact = decode(F.col("token_ids"), definition) == F.coalesce("text", F.lit(""))
-    return encode(docs, definition).withColumn("exact", exact).select("doc_id", "lang", "source", "n_tokens", "token_ids", "exact")
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return encode(docs, tokenizer_definition(), decoded="decoded").withColumn("exact", exact).select("doc_id", "lang", "source", "n_tokens", "token_ids", "exact")
 
 
 STAGES = [

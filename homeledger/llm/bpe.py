@@ -134,11 +134,17 @@ def join_tree(definition: str, pieces: list[Encoded]) -> Encoded:
     return pieces[0]
 
 
-def _encode_short(definition: str):
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
+def _finished(definition: str, ids: list[bytes], back: bool) -> pd.DataFrame:
+    """Ids with the texts they stand for, if wanted; decoding in the same worker keeps one tokenizer per task."""
+    held = tokenizer(definition)
+    return pd.DataFrame({"ids": ids, "text": [held.text(x) if back else None for x in ids]}, dtype=object)
+
+
+def _encode_short(definition: str, back: bool):
+    @F.pandas_udf("ids binary, text string")
+    def encode(texts: pd.Series) -> pd.DataFrame:
         held = tokenizer(definition)
-        return pd.Series([held.ids(text or "").tobytes() for text in texts])
+        return _finished(definition, [held.ids(text or "").tobytes() for text in texts], back)
 
     return encode
 
@@ -154,27 +160,30 @@ def _encode_pieces(definition: str):
     return encode
 
 
-def _join_texts(definition: str):
-    @F.pandas_udf("binary")
-    def join(texts: pd.Series, ids: pd.Series, chars: pd.Series, tokens: pd.Series) -> pd.Series:
+def _join_texts(definition: str, back: bool):
+    @F.pandas_udf("ids binary, text string")
+    def join(texts: pd.Series, ids: pd.Series, chars: pd.Series, tokens: pd.Series) -> pd.DataFrame:
         found = []
         for row in zip(texts, ids, chars, tokens, strict=True):
             pieces = [Encoded(text, *(np.frombuffer(x, dtype="<u4").astype(np.int64) for x in rest)) for text, *rest in zip(*row, strict=True)]
             found.append(join_tree(definition, pieces).ids.astype("<u4").tobytes())
-        return pd.Series(found)
+        return _finished(definition, found, back)
 
     return join
 
 
-def encode(df: DataFrame, definition: str, text: str = "text", piece_chars: int = PIECE_CHARS) -> DataFrame:
+def encode(df: DataFrame, definition: str, text: str = "text", piece_chars: int = PIECE_CHARS, decoded: str | None = None) -> DataFrame:
     """Add ``token_ids``, the ids as little-endian unsigned 32-bit integers, and ``n_tokens``, replacing such columns.
 
+    A column named by ``decoded`` gets the text that the ids decode to, to compare with the original.
+
     ``definition`` is the content of a tokenizer file. Special tokens are not added; their strings in a text become
     the special ids. A missing text counts as empty and has no tokens. Repeated rows stay repeated.
     """
-    rows = carried(df, "token_ids", "n_tokens") if text.lower() not in ("token_ids", "n_tokens") else df
+    rows = carried(df, *{"token_ids", "n_tokens", decoded or "token_ids"} - {text.lower()})
+    back = decoded is not None
     long = F.char_length(text) > piece_chars
-    short = rows.where(F.coalesce(~long, F.lit(True))).withColumn("token_ids", _encode_short(definition)(F.col(text)))
+    short = rows.where(F.coalesce(~long, F.lit(True))).withColumn("encoded text", _encode_short(definition, back)(F.col(text)))
 
     def cut(i: Column) -> Column:
         return F.floor(i * F.col("n") / F.col("count")).cast("int")
@@ -198,9 +207,11 @@ def encode(df: DataFrame, definition: str, text: str = "text", piece_chars: int
     whole = pieces.groupBy("id").agg(F.first("row", ignorenulls=True).alias("row"), parts.alias("parts"))
     joined = whole.select(
         "row.*",
-        _join_texts(definition)(*[F.col(f"parts.{c}") for c in ("text", "encoded.ids", "encoded.chars", "encoded.tokens")]).alias("token_ids"),
+        _join_texts(definition, back)(*[F.col(f"parts.{c}") for c in ("text", "encoded.ids", "encoded.chars", "encoded.tokens")]).alias("encoded text"),
     )
-    return short.unionByName(joined).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    ids = F.col("encoded text.ids")
+    found = short.unionByName(joined).withColumn("n_tokens", (F.octet_length(ids) / 4).cast("long")).withColumn("token_ids", ids)
+    return (found.withColumn(decoded, F.col("encoded text.text")) if decoded else found).drop("encoded text")
 
 
 def decode(token_ids: Column, definition: str) -> Column:
@@ -224,9 +235,9 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of the token ids and of the decoded text of every document, to verify a tokenized corpus."""
     definition = tokenizer_definition()
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text")
-    return encode(docs, definition).select(
+    return encode(docs, definition, decoded="decoded").select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), definition).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
