@@ -130,11 +130,10 @@ def repeated_rows(df: DataFrame, key: str = "ListingKey") -> DataFrame:
 def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct non-null values per column, with exact non-null counts.
 
-    Every value becomes a 64-bit hash in one long (column, hash) stream, so
-    each column needs a single HyperLogLog sketch (``2^lg_config_k`` buckets,
-    about 0.8% relative error at the default), combined on every task before
-    a shuffle of one compact sketch per column and task. Negative zero is
-    folded into zero first so doubles are counted by value.
+    One wide aggregate keeps a HyperLogLog sketch of each column's 64-bit
+    value hashes (``2^lg_config_k`` buckets, about 0.8% relative error at the
+    default), so every task sends on a single row of compact sketches.
+    Negative zero is folded into zero first so doubles are counted by value.
     """
     types = dict(df.dtypes)
 
@@ -144,12 +143,12 @@ def approx_distinct_counts(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
             c = F.when(c == 0, F.lit(0.0)).otherwise(c)
         return F.when(c.isNotNull(), F.xxhash64(c))
 
-    structs = [F.struct(F.lit(name).alias("column"), hashed(name).alias("h")) for name in df.columns]
-    long = df.select(F.inline(F.array(*structs)))
-    counts = long.groupBy("column").agg(
-        F.count("h").alias("non_null"), F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_config_k)).cast("double").alias("distinct_estimate")
-    )
-    order = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(df.columns)], "position int, column string")
-    return F.broadcast(order).join(counts, "column", "left").orderBy("position").select(
-        "column", F.coalesce("non_null", F.lit(0)).alias("non_null"), F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate")
-    )
+    aggs = []
+    for i, name in enumerate(df.columns):
+        sketch = F.hll_sketch_agg(hashed(name), lg_config_k)
+        aggs += [F.count(F.col(f"`{name}`")).alias(f"n{i}"), F.hll_sketch_estimate(sketch).cast("double").alias(f"d{i}")]
+    structs = [
+        F.struct(F.lit(c).alias("column"), F.col(f"n{i}").alias("non_null"), F.coalesce(f"d{i}", F.lit(0.0)).alias("distinct_estimate"))
+        for i, c in enumerate(df.columns)
+    ]
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))

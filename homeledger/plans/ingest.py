@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.plans.sqlparts import residential_sql
 from homeledger.schema import LAYOUTS, LISTING, SOLD, Feed
-from homeledger.session import new_run_dir
+from homeledger.session import new_run_dir, resumable_dir
 from homeledger.sources.sinks import write_table
 from homeledger.sources.tables import read_extract, read_rates_raw
 
 
 def _ingest(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
-    pipeline = FeedPipeline(spark, feed, new_run_dir(spark, f"ingest_{feed.name}"))
-    return pipeline.ingest(read_extract(spark, base_dir, feed))
+    extract = read_extract(spark, base_dir, feed)
+    return FeedPipeline(spark, feed, resumable_dir(spark, f"ingest_{feed.name}", extract)).ingest(extract)
 
 
 def ingest_sold_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,8 +49,8 @@ COMBINED_EXTRACTS_SQL = "SELECT 'listing' AS feed, * FROM listing_extract\nUNION
 
 
 def _end_to_end(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
-    pipeline = FeedPipeline(spark, feed, new_run_dir(spark, f"end_to_end_{feed.name}"))
-    return pipeline.run(read_extract(spark, base_dir, feed), read_rates_raw(spark, base_dir))
+    inputs = read_extract(spark, base_dir, feed), read_rates_raw(spark, base_dir)
+    return FeedPipeline(spark, feed, resumable_dir(spark, f"end_to_end_{feed.name}", *inputs)).run(*inputs)
 
 
 def sold_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streaming and incremental jobs over the landed extract tables.
 
-Each run keeps its output, stream progress and manifest in a fresh folder
-under the cluster's shared checkpoint folder.
+Each run keeps its output, stream progress and manifest in a folder of its own
+under the cluster's shared checkpoint folder. Where the session names the run
+(``spark.homeledger.run``), a job called again takes up that folder and reads
+only what it hasn't read yet.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from homeledger.plans.common import monthly_rates_table
 from homeledger.plans.quality import FLAG_SUMMARY_LISTING_SQL
 from homeledger.plans.sqlparts import enriched_sql, residential_sql
 from homeledger.schema import LISTING, MONTH_KEY, RATE_COLUMN, SOLD, Feed
-from homeledger.session import new_run_dir
+from homeledger.session import resumable_dir
 from homeledger.sources.sinks import is_directory, path_exists
 from homeledger.sources.tables import read_extract
 from homeledger.streaming.incremental import ingest_new_files, read_ingested
@@ -48,14 +50,14 @@ def _stream(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
 
 def stream_listing_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the listing extract, append its residential rows, and return the output table."""
-    run = new_run_dir(spark, "stream_listing_ingest")
+    run = resumable_dir(spark, "stream_listing_ingest")
     start_residential_stream(_stream(spark, base_dir, LISTING), f"{run}/table", f"{run}/checkpoint")
     return spark.read.schema(_schema(spark, base_dir, LISTING)).parquet(f"{run}/table")
 
 
 def stream_listing_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running true counts of the twelve flags over the residential rows of the listing stream."""
-    run = new_run_dir(spark, "stream_listing_flag_counts")
+    run = resumable_dir(spark, "stream_listing_flag_counts")
     start_flag_counts_stream(_stream(spark, base_dir, LISTING), f"{run}/counts", f"{run}/checkpoint")
     schema = ", ".join(f"{name} bigint" for name in FLAG_NAMES)
     if not path_exists(spark, f"{run}/counts"):
@@ -65,7 +67,7 @@ def stream_listing_flag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_sold_rate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enrich the residential rows of the sold stream with the static monthly rate as they arrive."""
-    run = new_run_dir(spark, "stream_sold_rate_enrichment")
+    run = resumable_dir(spark, "stream_sold_rate_enrichment")
     start_rate_enrichment_stream(
         _stream(spark, base_dir, SOLD), monthly_rates_table(spark, base_dir), SOLD.month_date_column, f"{run}/table", f"{run}/checkpoint"
     )
@@ -77,7 +79,7 @@ def stream_sold_rate_enrichment(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def _incremental(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
-    run = new_run_dir(spark, f"incremental_{feed.name}_ingest")
+    run = resumable_dir(spark, f"incremental_{feed.name}_ingest")
     landed = read_extract(spark, base_dir, feed)
     table, manifest = f"{run}/table", f"{run}/manifest"
     ingest_new_files(spark, landed, table, manifest)
