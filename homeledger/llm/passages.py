@@ -3,7 +3,8 @@
 Hashes of five-word runs, thinned so that any 28 equal words in a row still share one, are the seeds. A seed that occurs
 more than once is matched with its first occurrence, which keeps the matches of a seed as few as its occurrences. The
 matches between two documents are chained in order with a cost for gaps, through a Fenwick tree. Each chain is then
-aligned word by word in both texts, which finds its exact ends and skips small edits.
+aligned word by word in both texts, which finds exact ends and skips small edits; after a larger difference the
+alignment starts anew from the chain's next seed.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ PASSAGE_WORDS = 50
 GAP_COST, MARGIN = 0.5, 1000
 #: An edit may replace, drop or add up to this many words, and this many equal words must follow it.
 EDIT_WORDS, RESUME_WORDS = 16, 3
+ALIGNED = ("start", "end", "first_start", "first_end", "words", "equal")
 
 
 def _seeds(texts: pd.Series) -> pd.DataFrame:
@@ -49,16 +51,17 @@ def _seeds(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["seed", "start", "end"])
 
 
-def chain(matches: np.ndarray) -> list[tuple[int, int, int, int]]:
+def chain(matches: np.ndarray) -> list[list[int]]:
     """Chain matches (start, end, first start, first end) that follow each other in both texts.
 
     A chain is worth the text it matches less the cost of its gaps; a match joins the chain before it if that pays.
-    Returns the extent of each chain in both texts.
+    Returns the places in ``matches`` of each chain's members, in order.
     """
     n = len(matches)
     if n == 1:
-        return [tuple(int(x) for x in matches[0])]
-    matches = matches[np.lexsort((matches[:, 2], matches[:, 0]))]
+        return [[0]]
+    order = np.lexsort((matches[:, 2], matches[:, 0]))
+    matches = matches[order]
     ends = np.sort(matches[:, 3])
     tree = [(0.0, -1)] * (n + 1)  # for each rank of an end in the first text: the best chain that ends up to there
     score, before = [0.0] * n, [-1] * n
@@ -89,8 +92,7 @@ def chain(matches: np.ndarray) -> list[tuple[int, int, int, int]]:
             members.append(i)
             i = before[i]
         if members:
-            part = matches[members]
-            found.append((int(part[:, 0].min()), int(part[:, 1].max()), int(part[:, 2].min()), int(part[:, 3].max())))
+            found.append([int(k) for k in order[members[::-1]]])
     return found
 
 
@@ -107,8 +109,12 @@ def _chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = np.append(starts[1:], len(rows)) - 1
         merged[:, 1], merged[:, 3] = spans[last, 1], spans[last, 3]
         pairs = np.flatnonzero(new_pair[starts])
-        found = [(*ids[starts[a]], *c) for a, b in zip(pairs, np.append(pairs[1:], len(starts)), strict=True) for c in chain(merged[a:b])]
-        yield pd.DataFrame(found, columns=[*keys, "start", "end", "first_start", "first_end"])
+        found = []
+        for a, b in zip(pairs, np.append(pairs[1:], len(starts)), strict=True):
+            for members in chain(merged[a:b]):
+                part = spans[np.concatenate([np.arange(starts[a + k], last[a + k] + 1) for k in members])]
+                found.append((*ids[starts[a]], part[0, 0], part[:, 1].max(), part[0, 2], part[:, 3].max(), part[:, 0], part[:, 2]))
+        yield pd.DataFrame(found, columns=[*keys, "start", "end", "first_start", "first_end", "seeds", "first_seeds"])
 
 
 def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
@@ -130,19 +136,23 @@ def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j = i + int(skip[0]), j + int(skip[1])
 
 
-def _align(texts: pd.Series, firsts: pd.Series, leads: pd.Series, first_leads: pd.Series) -> pd.DataFrame:
-    rows = []
-    for a, b, lead, first_lead in zip(texts, firsts, leads, first_leads, strict=True):
+def _align(texts: pd.Series, firsts: pd.Series, seeds: pd.Series, first_seeds: pd.Series) -> pd.Series:
+    """The passages around the seeds of each chain: one for each stretch that aligns."""
+    found = []
+    for a, b, at, first_at in zip(texts, firsts, seeds, first_seeds, strict=True):
         (x, xs, xe), (y, ys, ye) = ((w[2], w[4], w[5]) for w in (next(blocks([t.decode("utf-8", "replace")])) for t in (a, b)))
-        i, j = int(np.searchsorted(xs, lead)), int(np.searchsorted(ys, first_lead))
-        on, on_first, equal = extend(x[i:], y[j:])
-        back, back_first, equal_back = extend(x[:i][::-1], y[:j][::-1])
-        a0, a1, b0, b1 = i - back, i + on, j - back_first, j + on_first
-        if a1 > a0 and b1 > b0:
-            rows.append((xs[a0], xe[a1 - 1], ys[b0], ye[b1 - 1], a1 - a0, (equal + equal_back) / max(a1 - a0, b1 - b0)))
-        else:
-            rows.append((0, 0, 0, 0, 0, 0.0))
-    return pd.DataFrame(rows, columns=["start", "end", "first_start", "first_end", "words", "equal"])
+        rows, done = [], 0
+        for i, j in zip(np.searchsorted(xs, at).tolist(), np.searchsorted(ys, first_at).tolist(), strict=True):
+            if i + SHINGLE_WORDS <= done:
+                continue  # the stretch before has this seed
+            on, on_first, equal = extend(x[i:], y[j:])
+            back, back_first, equal_back = extend(x[:i][::-1], y[:j][::-1])
+            a0, a1, b0, b1 = i - back, i + on, j - back_first, j + on_first
+            if a1 > a0 and b1 > b0:
+                rows.append((int(xs[a0]), int(xe[a1 - 1]), int(ys[b0]), int(ye[b1 - 1]), a1 - a0, (equal + equal_back) / max(a1 - a0, b1 - b0)))
+                done = max(done, a1)
+        found.append([dict(zip(ALIGNED, r, strict=True)) for r in rows])
+    return pd.Series(found, dtype=object)
 
 
 def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -163,7 +173,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
     matches = matches.repartition("doc_id", "first_id").sortWithinPartitions("doc_id", "first_id", "start", "first_start")
     chains = stored(
         matches.select("doc_id", "first_id", "start", "end", "first_start", "first_end").mapInPandas(
-            _chains, "doc_id long, first_id long, start long, end long, first_start long, first_end long"
+            _chains, "doc_id long, first_id long, start long, end long, first_start long, first_end long, seeds array<int>, first_seeds array<int>"
         ),
         "chains",
     )
@@ -173,19 +183,20 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
     chains = chains.withColumn("covered", F.max("end").over(earlier)).where("covered is null or covered < end").drop("covered")
 
     chained = F.struct("doc_id", "first_id", "start", "first_start").alias("chain")
-    sides = chains.select(F.col("doc_id").alias("of"), chained, F.lit(0).alias("side"), "start", "end").union(
-        chains.select("first_id", chained, F.lit(1), "first_start", "first_end")
+    sides = chains.select(F.col("doc_id").alias("of"), chained, F.lit(0).alias("side"), "start", "end", "seeds").union(
+        chains.select("first_id", chained, F.lit(1), "first_start", "first_end", "first_seeds")
     )
     begin = F.greatest(F.col("start") - MARGIN, F.lit(0))
     part = F.substring(F.col("text").cast("binary"), (begin + 1).cast("int"), (F.col("end") + MARGIN - begin).cast("int"))
     parts = sides.join(rows.where(F.col("text").isNotNull()), sides["of"] == rows["doc_id"]).select(
-        "chain", "side", F.struct(part.alias("text"), (F.col("start") - begin).alias("lead"), begin.alias("begin")).alias("part")
+        "chain", "side", F.struct(part.alias("text"), F.transform("seeds", lambda at: at - begin).alias("seeds"), begin.alias("begin")).alias("part")
     )
     both = parts.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.col("part"))).alias(c) for i, c in enumerate(("own", "first"))])
-    align = F.pandas_udf(_align, "start long, end long, first_start long, first_end long, words long, equal double")
-    aligned = both.select("chain", "own.begin", F.col("first.begin").alias("first_begin"), align("own.text", "first.text", "own.lead", "first.lead").alias("at"))
+    align = F.pandas_udf(_align, "array<struct<start:long,end:long,first_start:long,first_end:long,words:long,equal:double>>")
+    aligned = both.select("chain", "own.begin", F.col("first.begin").alias("first_begin"), align("own.text", "first.text", "own.seeds", "first.seeds").alias("found"))
     return (
-        aligned.where(F.col("at.words") >= least_words)
+        aligned.select("chain", "begin", "first_begin", F.explode("found").alias("at"))
+        .where(F.col("at.words") >= least_words)
         .select(
             "chain.doc_id",
             (F.col("begin") + F.col("at.start")).alias("start"),

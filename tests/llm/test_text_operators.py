@@ -84,3 +84,20 @@ def test_repeated_passages_are_found_and_cut(table):
     texts = {r["doc_id"]: r["text"] for r in passages.cut_passages(docs, found).collect()}
     assert texts[2].split() == exact[:20] + exact[100:] and texts[3].split() == fuzzy[:5] + fuzzy[-5:]
     assert [texts[i] for i in (1, 4, 5, 6, 7)] == [dict(rows)[i] for i in (1, 4, 5, 6, 7)]
+
+
+def _words(source, n):
+    return " ".join("".join(source.choices("abcdefghijklmnop", k=6)) for _ in range(n))
+
+
+def _texts_of(found, docs):
+    """The found passages as (document, first document, text)."""
+    texts = {r["doc_id"]: r["text"].encode() for r in docs.collect()}
+    return sorted((r["doc_id"], r["first_id"], texts[r["doc_id"]][r["start"] : r["end"]].decode()) for r in found.collect())
+
+
+def test_passages_on_both_sides_of_a_difference(table):
+    source = random.Random(3)
+    header, footer = _words(source, 80), _words(source, 80)
+    docs = table([(i, f"{header} {_words(source, 30)} {footer}") for i in (1, 2)], "doc_id long, text string")
+    assert _texts_of(passages.repeated_passages(docs), docs) == sorted([(2, 1, header), (2, 1, footer)])
