@@ -23,7 +23,7 @@ from homeledger.llm.words import SHINGLE_WORDS, blocks, runs
 SEED_WINDOW = 24
 #: The shortest passage, in words.
 PASSAGE_WORDS = 50
-#: Bytes of matched text that a byte of gap costs, and the bytes around a chain in which its ends are looked for.
+#: Bytes of matched text that a byte of gap costs, and the bytes around a chain in which its ends are looked for first.
 GAP_COST, MARGIN = 0.5, 1000
 #: An edit may replace, drop or add up to this many words, and this many equal words must follow it.
 EDIT_WORDS, RESUME_WORDS = 16, 3
@@ -117,44 +117,89 @@ def _chains(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=[*keys, "start", "end", "first_start", "first_end", "seeds", "first_seeds"])
 
 
-def extend(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """How far two word sequences go on alike from their starts: words of ``a``, of ``b``, and equal words."""
+def _alike(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences of one length share before they first differ."""
+    at, step = 0, 64  # growing steps, so that many edits in long texts don't compare all that follows each time
+    while at < len(a):
+        differ = np.flatnonzero(a[at : at + step] != b[at : at + step])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = at + step, 4 * step
+    return len(a)
+
+
+def extend(a: np.ndarray, b: np.ndarray, a_runs: np.ndarray, b_runs: np.ndarray) -> tuple[int, int, int]:
+    """How far two word sequences go on alike from their starts: words of ``a``, of ``b``, and equal words.
+
+    The runs are hashes of the ``RESUME_WORDS`` words from each place on.
+    """
     i = j = equal = 0
     best = (0, 0, 0)
     while True:
         n = min(len(a) - i, len(b) - j)
-        differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        run = int(differ[0]) if len(differ) else n
+        run = _alike(a[i : i + n], b[j : j + n])
         i, j, equal = i + run, j + run, equal + run
         if run >= RESUME_WORDS or not best[2]:
             best = (i, j, equal)
-        x, y = runs(a[i : i + EDIT_WORDS + RESUME_WORDS], RESUME_WORDS), runs(b[j : j + EDIT_WORDS + RESUME_WORDS], RESUME_WORDS)
-        again = np.argwhere(x[:, None] == y[None, :])
-        if run == n or not len(again):
+        if run == n:
+            return best
+        again = np.argwhere(a_runs[i : i + EDIT_WORDS + 1, None] == b_runs[None, j : j + EDIT_WORDS + 1])
+        if not len(again):
             return best
         skip = again[again.sum(axis=1).argmin()]
         i, j = i + int(skip[0]), j + int(skip[1])
 
 
-def _align(texts: pd.Series, firsts: pd.Series, seeds: pd.Series, first_seeds: pd.Series) -> pd.Series:
-    """The passages around the seeds of each chain: one for each stretch that aligns."""
+def _align(own: pd.DataFrame, first: pd.DataFrame) -> pd.Series:
+    """The passages around the seeds of each chain, one for each stretch that aligns; null if more text is needed."""
     found = []
-    for a, b, at, first_at in zip(texts, firsts, seeds, first_seeds, strict=True):
-        (x, xs, xe), (y, ys, ye) = ((w[2], w[4], w[5]) for w in (next(blocks([t.decode("utf-8", "replace")])) for t in (a, b)))
-        rows, done = [], 0
-        for i, j in zip(np.searchsorted(xs, at).tolist(), np.searchsorted(ys, first_at).tolist(), strict=True):
-            if i + SHINGLE_WORDS <= done:
-                continue  # the stretch before has this seed
-            on, on_first, equal = extend(x[i:], y[j:])
-            back, back_first, equal_back = extend(x[:i][::-1], y[:j][::-1])
+    edge = EDIT_WORDS + RESUME_WORDS
+    for a, b in zip(own.itertuples(), first.itertuples(), strict=True):
+        (x, xs, xe), (y, ys, ye) = ((w[2], w[4], w[5]) for w in (next(blocks([t.text.decode("utf-8", "replace")])) for t in (a, b)))
+        x_runs, y_runs = runs(x, RESUME_WORDS), runs(y, RESUME_WORDS)
+        rows, done = [], []
+        for i, j in zip(np.searchsorted(xs, a.seeds).tolist(), np.searchsorted(ys, b.seeds).tolist(), strict=True):
+            if any(a0 <= i <= a1 - SHINGLE_WORDS and b0 <= j <= b1 - SHINGLE_WORDS for a0, a1, b0, b1 in done):
+                continue  # an aligned stretch has this seed
+            on, on_first, equal = extend(x[i:], y[j:], x_runs[i:], y_runs[j:])
+            before = x_runs[: max(0, i - RESUME_WORDS + 1)][::-1], y_runs[: max(0, j - RESUME_WORDS + 1)][::-1]
+            back, back_first, equal_back = extend(x[:i][::-1], y[:j][::-1], *before)
             a0, a1, b0, b1 = i - back, i + on, j - back_first, j + on_first
+            if (a.more_before and a0 <= edge) or (b.more_before and b0 <= edge) or (a.more_after and a1 >= len(x) - edge) or (b.more_after and b1 >= len(y) - edge):
+                rows = None
+                break
             if a1 > a0 and b1 > b0:
                 rows.append((int(xs[a0]), int(xe[a1 - 1]), int(ys[b0]), int(ye[b1 - 1]), a1 - a0, (equal + equal_back) / max(a1 - a0, b1 - b0)))
-                done = max(done, a1)
-        found.append([dict(zip(ALIGNED, r, strict=True)) for r in rows])
+                done.append((a0, a1, b0, b1))
+        found.append(None if rows is None else [dict(zip(ALIGNED, r, strict=True)) for r in rows])
     return pd.Series(found, dtype=object)
 
 
+def _aligned(rows: DataFrame, chains: DataFrame, margin: int | None) -> DataFrame:
+    """Align each chain in the text up to ``margin`` bytes around it, or in the whole texts.
+
+    ``found`` is null where an alignment comes to an end of that text and the document goes on.
+    """
+    chained = F.struct("doc_id", "first_id", "start", "first_start").alias("chain")
+    sides = chains.select(F.col("doc_id").alias("of"), chained, F.lit(0).alias("side"), "start", "end", "seeds").union(
+        chains.select("first_id", chained, F.lit(1), "first_start", "first_end", "first_seeds")
+    )
+    size = F.octet_length("text")
+    begin = F.lit(0) if margin is None else F.greatest(F.col("start") - margin, F.lit(0))
+    end = size if margin is None else F.least(F.col("end") + margin, size)
+    part = F.struct(
+        F.substring(F.col("text").cast("binary"), (begin + 1).cast("int"), (end - begin).cast("int")).alias("text"),
+        F.transform("seeds", lambda at: at - begin).alias("seeds"),
+        begin.cast("long").alias("begin"),
+        (begin > 0).alias("more_before"),
+        (end < size).alias("more_after"),
+    )
+    parts = sides.join(rows.where(F.col("text").isNotNull()), sides["of"] == rows["doc_id"]).select("chain", "side", part.alias("part"))
+    both = parts.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.col("part"))).alias(c) for i, c in enumerate(("own", "first"))])
+    align = F.pandas_udf(_align, "array<struct<start:long,end:long,first_start:long,first_end:long,words:long,equal:double>>")
+    return both.select("chain", "own.begin", F.col("first.begin").alias("first_begin"), align("own", "first").alias("found"))
+
+
 def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least ``least_words`` words of which a document with a smaller key has a first occurrence.
 
@@ -182,18 +227,15 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(Window.unboundedPreceding, -1)
     chains = chains.withColumn("covered", F.max("end").over(earlier)).where("covered is null or covered < end").drop("covered")
 
-    chained = F.struct("doc_id", "first_id", "start", "first_start").alias("chain")
-    sides = chains.select(F.col("doc_id").alias("of"), chained, F.lit(0).alias("side"), "start", "end", "seeds").union(
-        chains.select("first_id", chained, F.lit(1), "first_start", "first_end", "first_seeds")
-    )
-    begin = F.greatest(F.col("start") - MARGIN, F.lit(0))
-    part = F.substring(F.col("text").cast("binary"), (begin + 1).cast("int"), (F.col("end") + MARGIN - begin).cast("int"))
-    parts = sides.join(rows.where(F.col("text").isNotNull()), sides["of"] == rows["doc_id"]).select(
-        "chain", "side", F.struct(part.alias("text"), F.transform("seeds", lambda at: at - begin).alias("seeds"), begin.alias("begin")).alias("part")
-    )
-    both = parts.groupBy("chain").agg(*[F.max(F.when(F.col("side") == i, F.col("part"))).alias(c) for i, c in enumerate(("own", "first"))])
-    align = F.pandas_udf(_align, "array<struct<start:long,end:long,first_start:long,first_end:long,words:long,equal:double>>")
-    aligned = both.select("chain", "own.begin", F.col("first.begin").alias("first_begin"), align("own.text", "first.text", "own.seeds", "first.seeds").alias("found"))
+    aligned = stored(_aligned(rows, chains, MARGIN), "aligned")
+    longer = chains.join(aligned.where("found is null").select("chain.*"), ["doc_id", "first_id", "start", "first_start"], "left_semi")
+    # two documents are compared as a whole once, however many chains they have
+    seeds = F.array_sort(F.flatten(F.collect_list(F.arrays_zip("seeds", "first_seeds"))))
+    extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_start").alias("first_start"), F.max("first_end").alias("first_end")]
+    longer = longer.groupBy("doc_id", "first_id").agg(*extent, seeds.alias("both"))
+    longer = stored(longer.select("*", F.col("both.seeds").alias("seeds"), F.col("both.first_seeds").alias("first_seeds")).drop("both"), "longer")
+    if not longer.isEmpty():
+        aligned = aligned.union(_aligned(rows, longer, None))
     return (
         aligned.select("chain", "begin", "first_begin", F.explode("found").alias("at"))
         .where(F.col("at.words") >= least_words)

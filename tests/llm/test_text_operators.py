@@ -101,3 +101,10 @@ def test_passages_on_both_sides_of_a_difference(table):
     header, footer = _words(source, 80), _words(source, 80)
     docs = table([(i, f"{header} {_words(source, 30)} {footer}") for i in (1, 2)], "doc_id long, text string")
     assert _texts_of(passages.repeated_passages(docs), docs) == sorted([(2, 1, header), (2, 1, footer)])
+
+
+def test_a_repeated_line_is_one_long_passage(table):
+    source = random.Random(4)
+    lines = " ".join([_words(source, 30)] * 100)
+    docs = table([(i, f"{_words(source, 60)} {lines} {_words(source, 60)}") for i in (1, 2)], "doc_id long, text string")
+    assert (2, 1, lines) in _texts_of(passages.repeated_passages(docs), docs)
