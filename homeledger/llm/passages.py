@@ -205,7 +205,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
 
     Returns ``doc_id``, ``start`` and ``end`` of the passage as byte offsets in the UTF-8 text, the same for the
     document that has it first (``first_id``, ``first_start``, ``first_end``), its ``words`` and the share of ``equal``
-    ones. Passages of a document may overlap. Keys should be unique whole numbers. Missing and short texts have no
+    ones. Passages of a document may overlap, but none lies inside another. Keys should be unique whole numbers. Missing and short texts have no
     passages, and repeats within a document are left alone.
     """
     rows = df.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -223,10 +223,6 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
         "chains",
     )
 
-    # what lies inside a longer chain of the same document is an edit there, seen from another copy
-    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(Window.unboundedPreceding, -1)
-    chains = chains.withColumn("covered", F.max("end").over(earlier)).where("covered is null or covered < end").drop("covered")
-
     aligned = stored(_aligned(rows, chains, MARGIN), "aligned")
     longer = chains.join(aligned.where("found is null").select("chain.*"), ["doc_id", "first_id", "start", "first_start"], "left_semi")
     # two documents are compared as a whole once, however many chains they have
@@ -236,7 +232,7 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
     longer = stored(longer.select("*", F.col("both.seeds").alias("seeds"), F.col("both.first_seeds").alias("first_seeds")).drop("both"), "longer")
     if not longer.isEmpty():
         aligned = aligned.union(_aligned(rows, longer, None))
-    return (
+    found = (
         aligned.select("chain", "begin", "first_begin", F.explode("found").alias("at"))
         .where(F.col("at.words") >= least_words)
         .select(
@@ -251,6 +247,9 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text", le
         )
         .distinct()
     )
+    # what lies inside another passage of the same document is an edit there, seen from another copy
+    earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), "first_id", "first_start").rowsBetween(Window.unboundedPreceding, -1)
+    return found.withColumn("covered", F.max("end").over(earlier)).where("covered is null or covered < end").drop("covered")
 
 
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.Series:

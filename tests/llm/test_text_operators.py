@@ -108,3 +108,11 @@ def test_a_repeated_line_is_one_long_passage(table):
     lines = " ".join([_words(source, 30)] * 100)
     docs = table([(i, f"{_words(source, 60)} {lines} {_words(source, 60)}") for i in (1, 2)], "doc_id long, text string")
     assert (2, 1, lines) in _texts_of(passages.repeated_passages(docs), docs)
+
+
+def test_a_passage_between_two_from_another_document(table):
+    source = random.Random(6)
+    before, between, after = _words(source, 400), _words(source, 60), _words(source, 400)
+    rows = [(1, f"{before} {_words(source, 60)} {after}"), (2, f"{_words(source, 20)} {between} {_words(source, 20)}"), (3, f"{before} {between} {after}")]
+    docs = table(rows, "doc_id long, text string")
+    assert _texts_of(passages.repeated_passages(docs), docs) == sorted([(3, 1, before), (3, 2, between), (3, 1, after)])
