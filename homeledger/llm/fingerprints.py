@@ -1,8 +1,9 @@
-"""Fingerprints of whole texts by consistent weighted sampling.
+"""Fingerprints of whole texts by weighted sampling.
 
-The terms of a text are its five-word shingles, weighted by how often they occur. For each of the fingerprint's places
-every weighted term draws a value from gamma variables that depend on the term alone, and the smallest wins; the place
-holds a hash of the winner. Two texts agree in a place with a probability equal to their generalised Jaccard
+The terms of a text are its five-word shingles, weighted by how often they occur. The first, second and every further
+occurrence of a term count as elements of their own, so a term of weight 3 has three chances to win. For each of the
+fingerprint's places every element draws a value that depends on it and the place alone, and the smallest wins; the
+place holds a hash of the winner. Two texts agree in a place with a probability equal to their generalised Jaccard
 similarity, the sum of the smaller weights over the sum of the larger ones.
 """
 
@@ -18,44 +19,27 @@ from pyspark.sql import functions as F
 from homeledger.llm.words import mix, shingles
 
 PLACES = 64
-#: Draws are shared by terms whose hashes agree in this many bits; the winner still is a single term.
-DRAW_BITS = 13
-TERMS_AT_ONCE = 4096
+ELEMENTS_AT_ONCE = 4096
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and place: the gamma(2, 1) variable r, the uniform b, and log c + r b - r with c another gamma(2, 1)."""
-    source = np.random.Generator(np.random.PCG64(20240229))
-    size = (1 << DRAW_BITS, PLACES)
-    r, c = source.standard_gamma(2.0, size, dtype=np.float32), source.standard_gamma(2.0, size, dtype=np.float32)
-    b = source.random(size, dtype=np.float32)
-    return r, b, np.log(c) + r * b - r
+def _draws() -> tuple[np.ndarray, np.ndarray]:
+    """Per place: what an element is combined with and multiplied by. No two elements draw the same value."""
+    values = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)).reshape(2, PLACES, 1)
+    return values[0], values[1] | np.uint64(1)
 
 
 def sample(terms: np.ndarray) -> np.ndarray:
     """The 16-bit samples of a text, given the hashes of its terms with repeats."""
-    r, b, base = _draws()
-    terms, weights = np.unique(terms, return_counts=True)
-    best, value = np.zeros(PLACES, dtype=np.uint64), np.full(PLACES, np.inf, dtype=np.float32)
-    for first in range(0, len(terms), TERMS_AT_ONCE):
-        part, weight = terms[first : first + TERMS_AT_ONCE], weights[first : first + TERMS_AT_ONCE]
-        rows = (part & np.uint64((1 << DRAW_BITS) - 1)).astype(np.intp)
-        drawn = base[rows]
-        level = np.zeros((0, PLACES), dtype=np.float32)
-        repeated = np.flatnonzero(weight > 1)  # a weight of 1 has level 0
-        if len(repeated):
-            of = rows[repeated]
-            level = np.floor(np.log(weight[repeated].astype(np.float32))[:, None] / r[of] + b[of])
-            drawn[repeated] -= r[of] * level
-        winner = drawn.argmin(axis=0)
-        found = drawn[winner, np.arange(PLACES)]
-        names = part[winner]
-        if len(repeated):
-            at = np.searchsorted(repeated, winner).clip(max=len(repeated) - 1)
-            names = names + np.where(repeated[at] == winner, level[at, np.arange(PLACES)], 0).astype(np.uint64)
-        better = found < value
-        best[better], value[better] = names[better], found[better]
+    salt, factor = _draws()
+    terms, at = np.sort(terms), np.arange(len(terms))
+    new = np.concatenate([[True], terms[1:] != terms[:-1]])
+    occurrence = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    elements = mix(terms + occurrence * np.uint64(0x9E3779B97F4A7C15))
+    best = np.full(PLACES, np.iinfo(np.uint64).max, dtype=np.uint64)
+    for first in range(0, len(elements), ELEMENTS_AT_ONCE):
+        drawn = (elements[first : first + ELEMENTS_AT_ONCE] ^ salt) * factor
+        best = np.minimum(best, drawn.min(axis=1))
     return (mix(best + np.arange(PLACES, dtype=np.uint64)) >> np.uint64(48)).astype(">u2")
 
 

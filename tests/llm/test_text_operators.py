@@ -59,6 +59,15 @@ def test_fingerprints_estimate_generalised_jaccard(table):
         assert share < 1 or found == 1
 
 
+def test_fingerprints_of_long_texts_with_repeats():
+    source = np.random.Generator(np.random.PCG64(8))
+    agree = []
+    for _ in range(10):
+        common, left, right = (source.integers(0, 1 << 64, n, dtype=np.uint64) for n in (2000, 16000, 16000))
+        agree.append((fingerprints.sample(np.append(np.repeat(common, 5), left)) == fingerprints.sample(np.append(np.repeat(common, 5), right))).mean())
+    assert np.mean(agree) == pytest.approx(10000 / 42000, abs=0.06)
+
+
 def test_fingerprints_of_odd_texts(table):
     prints = [r[0] for r in table([(None,), ("",), (" ",)], "text string").select(fingerprints.fingerprint(F.col("text"))).collect()]
     assert prints == ["", "", ""]
