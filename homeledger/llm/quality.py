@@ -8,6 +8,7 @@ a logistic scorer over hashed byte pairs is trained with; the scorer then rates
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +25,8 @@ EPOCHS, LEARNING_RATE = 300, 0.5
 GOOD, BAD, ABSTAIN = 1, -1, 0
 #: Insults that make a text unfit however well it is written.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: A text is as varied as its least varied run of so many words.
+VARIETY_WORDS = 200
 MARKS = "#$%&*<>{}=\\|"
 
 
@@ -31,6 +34,20 @@ def judge(value: float, good: float, bad: float) -> int:
     return GOOD if value <= good else BAD if value >= bad else ABSTAIN
 
 
+def least_variety(words: list[str], run: int = VARIETY_WORDS) -> float:
+    """The share of different words in that run of neighbouring words which repeats itself most."""
+    counts = Counter(words[:run])
+    least = different = len(counts)
+    for gone, new in zip(words, words[run:], strict=False):
+        if gone != new:
+            different += not counts[new]
+            counts[new] += 1
+            counts[gone] -= 1
+            different -= not counts[gone]
+            least = min(least, different)
+    return least / min(len(words), run)
+
+
 def votes(text: str) -> tuple[int, ...]:
     """What each heuristic says about a text; a text without a word is bad to all of them."""
     words = text.split()
@@ -41,7 +58,7 @@ def votes(text: str) -> tuple[int, ...]:
     shouts = sum(map(str.isupper, words)) / n
     repeats = sum(a == b for a, b in zip(words, words[1:], strict=False)) / n
     short = sum(len(w) < 4 for w in words) / n
-    variety = len(set(words[:200])) / min(n, 200)
+    variety = least_variety(words)
     exclaims = text.count("!") / n
     return (
         judge(marks, 0.02, 0.15),

@@ -73,6 +73,12 @@ def test_quality_of_odd_texts(table):
     assert not quality.learn_quality(docs.limit(0)).any()
 
 
+def test_a_text_that_ends_in_a_loop_is_not_varied():
+    start = " ".join(f"word{i} of" for i in range(150))  # made up for the test
+    assert quality.votes(start)[4] == quality.GOOD
+    assert quality.votes(start + " and so it goes on" * 100)[4] == quality.BAD
+
+
 def test_neighbours_reach_the_recall_of_brute_force(table):
     made = np.random.Generator(np.random.PCG64(2)).standard_normal((1500, 16))
     made[100:110] = made[0]  # ties
