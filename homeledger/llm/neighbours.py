@@ -1,8 +1,10 @@
 """Approximate nearest neighbours by cosine: a neighbour graph built with NN-descent, and greedy search in it.
 
-Every vector starts with its nearest ones inside small random cells. In each round the neighbours of a vector, and those
+Every vector starts with its nearest ones inside small random cells and inside a random part of all vectors, so that one
+far from all others has neighbours too. In each round the neighbours of a vector, and those
 whose neighbour it is, are introduced to each other, since neighbours of neighbours are likely neighbours. Queries walk
-the graph: again and again they look at the neighbours of the nearest vectors found so far, until nothing new is near.
+the graph from themselves and a few random vectors: again and again they look at the neighbours of the nearest vectors
+found so far, until nothing new is near.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ CUTS, CELL_ROWS = 4, 256
 ROUNDS, SETTLED = 8, 0.05
 #: Vectors that a search keeps, and how many of them it may look behind in a round.
 BEAM, STEPS_AT_ONCE = 256, 64
+#: Random vectors from which every search starts besides its own.
+ENTRIES = 16
 
 
 def _unit(vectors: pd.Series) -> pd.Series:
@@ -85,7 +89,8 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
     """The graph ``node``, ``near``, ``score`` of a table of different unit vectors (``id``, ``unit``)."""
     n = vectors.count()
     bits = int(np.ceil(np.log2(max(1, n / CELL_ROWS))))  # few vectors share one cell, so all of them meet
-    cells = vectors.select("id", "unit", F.explode(_cells(bits)("unit")).alias("cell"))
+    anywhere = -1 - F.pmod(F.xxhash64(F.lit("anywhere"), "id"), F.lit(max(1, n // CELL_ROWS)))
+    cells = vectors.select("id", "unit", F.explode(F.concat(_cells(bits)("unit"), F.array(anywhere))).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"))
     dealt = cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     dealt = dealt.select("id", "unit", "cell", "part").repartition("cell", "part").sortWithinPartitions("cell", "part")
@@ -115,7 +120,10 @@ def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame) -> Da
     links = stored(both, "links")
     dot = F.pandas_udf(_dot, "double")
     start = queries.select(F.col("node").alias("query"), F.col("node").alias("id"), F.lit(1.0).alias("score"), F.lit(False).alias("seen"))
-    beam = stored(start, "beam")
+    entries = vectors.orderBy(F.xxhash64(F.lit("entry"), "id"), "id").limit(ENTRIES).select("id", F.col("unit").alias("entry_unit"))
+    asking = queries.select(F.col("node").alias("query")).join(vectors.withColumnRenamed("id", "query"), "query")
+    entered = asking.join(F.broadcast(entries), F.col("query") != F.col("id"))
+    beam = stored(start.union(entered.select("query", "id", dot("entry_unit", "unit"), F.lit(False))), "beam")
     of_query = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     while True:
         open_first = Window.partitionBy("query", "seen").orderBy(F.desc("score"), "id")

@@ -98,6 +98,14 @@ def test_neighbours_reach_the_recall_of_brute_force(table):
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_of_vectors_far_from_all_others(table):
+    source = np.random.Generator(np.random.PCG64(3))
+    made = np.array([1.0] + [0.0] * 15) + 0.01 * source.standard_normal((1500, 16))  # one tight cluster
+    made[0], made[50:52] = -made[0], [0.0, 1.0] + [0.0] * 14 + 0.001 * source.standard_normal((2, 16))  # one alone, and a pair
+    found = neighbours.nearest_neighbours(table([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>"), F.col("vec_id").isin(0, 50)).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in (0, 50) for rank in range(1, 6)]
+
+
 def test_neighbours_of_tiny_tables(table):
     schema = "vec_id long, embedding array<double>"
     for rows, pairs in (([], []), ([(0, [1.0, 0.0])], []), ([(0, [1.0, 0.0]), (3, [0.0, 1.0])], [(0, 3)])):
