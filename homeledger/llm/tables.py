@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from homeledger.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write ``df`` to the shared work folder, with the writer's ``options``, and read it back.
 
     Later steps start from the table, so a lost executor costs no recomputation of the steps before it.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
