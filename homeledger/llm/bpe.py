@@ -40,7 +40,7 @@ class Tokenizer:
         if before["type"] != "ByteLevel" or before["add_prefix_space"] or held["normalizer"]:
             raise ValueError("only plain byte-level BPE tokenizers can be used")
         special = {x["content"]: x["id"] for x in held["added_tokens"]}
-        values = _byte_of_character()
+        values = byte_of_character()
         ranks = {bytes(values[c] for c in token): i for token, i in held["model"]["vocab"].items() if token not in special}
         self.coder = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
         lengths = {i: len(token) for token, i in ranks.items()} | {i: len(t.encode()) for t, i in special.items()}
@@ -63,7 +63,7 @@ class Tokenizer:
         return starts
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Tokenizer files write a byte as its Latin-1 character if that is visible, else as the next one from 256 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in visible]

@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -21,13 +23,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homeledger.llm.bpe import byte_of_character
 from homeledger.llm.tables import stored
 from homeledger.session import new_run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A task remembers the ids of this many words at most, and of words up to this length.
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 LONGEST_KEPT = 64
+#: Letters whose lower case depends on the letters around them or is more than one character.
+ODD_CASE = re.compile("[\u03a3\u0130]")
+#: Characters that are never one token with the letters before them, nor the end of a special token.
+PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 
 #: The byte lengths of the four ranks that a control byte stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -70,24 +77,30 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.character_of_byte = {byte: character for character, byte in byte_of_character().items()}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
+        if ODD_CASE.search(word):
+            ids = self.encode(word)
+        elif word.isalpha() and is_normalized("NFC", word):
             lower = word.lower()
-            ids = self[lower] if lower != word else self.ids(t.id for t in self.tokenizer.model.tokenize(word))
-        elif word[-1] in ".,;:!?" and word[:-1].isascii() and word[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+            ids = self[lower] if lower != word else array("I", [t.id for t in self.tokenizer.model.tokenize(self.as_bytes(word))]).tobytes()
+        elif (letters := word.rstrip(PUNCTUATION)) != word and letters.isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
         else:
-            ids = self.ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            ids = self.encode(word)
         if len(self) >= WORDS_KEPT:
             self.clear()
         if len(word) <= LONGEST_KEPT:
             self[word] = ids
         return ids
 
-    @staticmethod
-    def ids(found) -> bytes:
-        return np.fromiter(found, dtype="<u4").tobytes()
+    def encode(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def as_bytes(self, word: str) -> str:
+        """A character for each byte of the word, as the tokenizer's vocabulary writes them."""
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.character_of_byte)
 
 
 def _encode(definition: str, end_id: int | None):
@@ -104,10 +117,9 @@ def _encode(definition: str, end_id: int | None):
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, dtype=np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids, dtype="<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
+        found[: len(total)] += total
+        total = found
     seen = np.flatnonzero(total)
     yield pd.DataFrame({"id": seen, "count": total[seen]})
 

@@ -29,7 +29,7 @@ def test_numbers_survive_packing(most):
 def test_words_are_encoded_as_the_library_does(library):
     pick = random.Random(2)
     parts = ["The", "cat", "ΣΑΣ", "é", "É", "'s", "DON'T", "42", ",", ".", "!?", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "\n", "\t", "\x0b", "\x1c",
-             " ", " ", "\x85", "東京", "🙂", "İ", "́", "ǅ", "x" * 70, "\x00"]
+             " ", " ", "\x85", "東京", "🙂", "İ", "École,", "ŒUVRE", "ß", "ẞ", "ﬁ", "ª", "ʰ", "한글", "ΔΣ.", "***", "_-", "|>", "́", "ǅ", "x" * 70, "\x00"]
     ids = token_files.WordIds(token_files.word_tokenizer())
     for _ in range(3000):
         text = "".join(pick.choices(parts, k=pick.randint(1, 12)))
