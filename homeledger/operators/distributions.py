@@ -13,18 +13,20 @@ Branches read the count table unfiltered (every aggregate over it ignores the
 null value), so its shuffle is computed once and reused by each branch.
 
 Quantiles are exact and linearly interpolated at position ``p * (n - 1)`` of
-the sorted non-null values: ``percentile`` runs over the counts as
-frequencies, holding one entry per distinct value of a column. For very high
-cardinality the ``approx_*`` variants use ``percentile_approx`` with fixed
-memory per group.
+the sorted non-null values. Values are first counted by their leading binary
+digits; only those that share the digits of a wanted rank are then sorted, so
+no task holds all distinct values of a column. The ``approx_*`` variants use
+``percentile_approx``, which needs no shuffle of values.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.numbers import rounded_percent
@@ -43,14 +45,59 @@ def value_counts_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values_long(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _coarse(v: Column) -> Column:
+    """``v`` rounded to 11 binary digits, which never changes the order of two values.
+
+    ``c - (c - v)`` does it for any double small enough for the product; the rest, NaN included, stays as it is.
+    """
+    c = v * F.lit(2.0**42 + 1)
+    return F.when(F.abs(v) < F.lit(2.0**960), c - (c - v)).otherwise(v)
+
+
+def _all_equal(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
+    return reduce(operator.and_, [left[f"`{name}`"].eqNullSafe(right[f"`{name}`"]) for name in names])
+
+
 def percentiles_from_counts(counts: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value", count: str = "cnt") -> DataFrame:
-    """Per group: ``rows`` (null values included), ``n`` (non-null) and ``q``, the exact percentiles at ``levels``."""
-    v = F.col(value)
-    return counts.groupBy(*keys).agg(
-        F.sum(count).alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNotNull(), F.col(count))), F.lit(0)).alias("n"),
-        F.percentile(v, list(levels), F.col(count)).alias("q"),
+    """Per group: ``rows`` (null values included), ``n`` (non-null) and ``q``, the exact percentiles at ``levels``.
+
+    Ranks are first looked up among rounded values, of which a group has some thousands at most for each power of two
+    its values span, then exactly among the values that were rounded to the ones found.
+    """
+    v, c = F.col(f"`{value}`"), F.col(count)
+    whole = Window.partitionBy(*keys)
+    so_far = whole.orderBy("_coarse").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.when(F.col("_coarse").isNotNull(), F.col("_held")).otherwise(0)
+    ranks = [F.lit(float(p)) * (F.col("n") - 1) for p in levels]
+    wanted = F.array(*[f(r).cast("long") for r in ranks for f in (F.floor, F.ceil)])
+    coarse = (
+        counts.withColumn("_coarse", _coarse(v))
+        .groupBy(*keys, "_coarse")
+        .agg(F.sum(c).alias("_held"))
+        .select(*keys, "_coarse", F.sum("_held").over(whole).alias("rows"), F.sum(held).over(whole).alias("n"), F.sum(held).over(so_far).alias("_upto"), held.alias("_held"))
+        .withColumn("_before", F.col("_upto") - F.col("_held"))
+        .where((F.col("n") == 0) | F.exists(wanted, lambda r: (r >= F.col("_before")) & (r < F.col("_upto"))))
+        .drop("_upto", "_held")
+    )
+    if list(keys) == ["column"]:
+        coarse = F.broadcast(coarse)  # two rows at most for each column and level
+    fine = counts.withColumn("_coarse", _coarse(v))
+    found = fine.join(coarse, _all_equal(fine, coarse, [*keys, "_coarse"])).select(
+        *[fine[f"`{k}`"] for k in keys], coarse["_coarse"], "rows", "n", "_before", v.alias("_value"), c.alias("_cnt")
     )
+    last = F.col("_before") + F.sum("_cnt").over(Window.partitionBy(*keys, "_coarse").orderBy("_value").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = found.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_cnt"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_first")) & (rank < F.col("_last")), F.col("_value")))
+
+    sides = [at(f(r)).alias(f"_{i}{side}") for i, r in enumerate(ranks) for side, f in (("a", F.floor), ("b", F.ceil))]
+    picked = placed.groupBy(*keys).agg(F.max("rows").alias("rows"), F.max("n").alias("n"), *sides)
+    q = [
+        F.when(F.col(f"_{i}a") == F.col(f"_{i}b"), F.col(f"_{i}a")).otherwise((F.ceil(r) - r) * F.col(f"_{i}a") + (r - F.floor(r)) * F.col(f"_{i}b"))
+        for i, r in enumerate(ranks)
+    ]
+    return picked.select(*keys, "rows", "n", F.when(F.col("n") > 0, F.array(*q)).alias("q"))
 
 
 def exact_percentiles(long: DataFrame, keys: Sequence[str], levels: Sequence[float], value: str = "value") -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from homeledger.operators import distributions as dist
 
@@ -95,3 +96,29 @@ def test_approx_summary_within_rank_error(spark):
     assert r["min"] == 1.0 and r["max"] == 5000.0
     for name, p in zip(dist.SUMMARY_NAMES, dist.SUMMARY_LEVELS):
         assert abs(r[name] - p * 5000) <= 0.01 * 5000 + 1
+
+
+@pytest.mark.parametrize("scale", [1e-300, 1.0, 1e300])
+def test_percentiles_of_mostly_distinct_values(spark, scale):
+    rng = np.random.default_rng(11)
+    groups = {
+        "spread": rng.normal(0, 1, 5000) * scale,
+        "close": (1000 + rng.random(5000) / 1000) * scale,
+        "ties": rng.integers(-3, 3, 5000) * scale,
+        None: np.array([2.5, 0.1, 0.7]) * scale,
+        "one": np.array([4.0]) * scale,
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("ties", None), ("none", None), ("none", None)]
+    levels = [0.0, 0.01, 0.25, 1 / 3, 0.5, 0.999, 1.0]
+    found = {r["g"]: r for r in dist.exact_percentiles(spark.createDataFrame(rows, "g string, value double"), ["g"], levels).collect()}
+    assert set(found) == {*groups, "none"}
+    for g, values in groups.items():
+        assert found[g]["n"] == len(values) and found[g]["rows"] == len(values) + (g == "ties")
+        assert found[g]["q"] == pytest.approx(np.quantile(values, levels).tolist(), rel=1e-12, abs=0)
+    assert (found["none"]["rows"], found["none"]["n"], found["none"]["q"]) == (2, 0, None)
+
+
+def test_no_plan_gathers_the_distinct_values_of_a_group(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.rand(1).alias("value"))
+    plan = dist.exact_percentiles(df, ["g"], [0.5])._jdf.queryExecution().optimizedPlan().toString()
+    assert "percentile(" not in plan and "collect_" not in plan
