@@ -11,11 +11,11 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    from homeledger.plans import distribution, ingest, market, profile, quality, rates
+    from homeledger.plans import distribution, ingest, listings, market, profile, quality, rates
     from homeledger.streaming import jobs as streaming
 
     found: dict[str, Job] = {}
-    for module in (ingest, profile, distribution, market, rates, quality, streaming):
+    for module in (ingest, profile, distribution, listings, market, rates, quality, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
