@@ -16,6 +16,7 @@ from homeledger.functions.numbers import (
     is_plain_decimal,
     nan_to_null,
     parse_number,
+    parse_whole,
     percent,
     round_half_even,
     rounded_percent,
@@ -39,6 +40,7 @@ __all__ = [
     "nan_to_null",
     "parse_date",
     "parse_number",
+    "parse_whole",
     "percent",
     "quality_flag_columns",
     "round_half_even",

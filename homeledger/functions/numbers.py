@@ -28,10 +28,18 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def parse_number(col: Column | str) -> Column:
-    """Text to double; null unless the text is a plain number."""
-    c = _as_column(col)
-    return nan_to_null(F.when(F.trim(c).rlike(PLAIN_NUMBER_PATTERN), F.trim(c).try_cast("double")))
+def parse_number(col: Column | str, spaces: bool = True) -> Column:
+    """Text to double; null unless the text is a plain number, with ``spaces`` around it or without."""
+    c = F.trim(_as_column(col)) if spaces else _as_column(col)
+    return nan_to_null(F.when(c.rlike(PLAIN_NUMBER_PATTERN), c.try_cast("double")))
+
+
+def parse_whole(col: Column | str, dtype: str = "bigint") -> Column:
+    """Text to a whole number with all of its digits; ``3.0`` and ``3e2`` are whole, ``3.5`` gives null."""
+    c = F.trim(_as_column(col))
+    digits = F.regexp_extract(c, r"^([+-]?[0-9]+)(\.0*)?\z", 1)
+    number = parse_number(c)
+    return F.when(digits != "", digits.try_cast(dtype)).when(number == F.floor(number), number.try_cast(dtype))
 
 
 def is_plain_decimal(col: Column | str) -> Column:

@@ -92,14 +92,16 @@ def _month(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def county_month_inventory(listings: DataFrame, sales: DataFrame) -> DataFrame:
-    """New listings, homes for sale at month's end and months of supply, per county and month named in a file.
+def county_month_inventory(listings: DataFrame, sales: DataFrame, files: DataFrame) -> DataFrame:
+    """New listings, homes for sale at month's end and months of supply, per county and month.
+
+    The months are those named in the ``source_file`` column of ``files``.
 
     A listing adds one home in the month it was listed and takes it away in the month its status changed, unless it
     is still active. Adding up these changes gives each month's number without a row per listing and month.
     """
     named = F.regexp_extract("source_file", "([0-9]{4})_([0-9]{2})", 0)
-    months = listings.select(named.alias("named")).distinct().where("named <> ''")
+    months = files.select(named.alias("named")).distinct().where("named <> ''")
     months = months.select((F.substring("named", 1, 4).cast("int") * 12 + F.substring("named", 6, 2).cast("int") - 1).alias("month"))
     current = current_listings(listings, ["list_day"]).where(F.col("CountyOrParish").isNotNull())
 

@@ -17,18 +17,23 @@ from homeledger.functions.dates import month_key, parse_date
 from homeledger.functions.numbers import is_plain_decimal, percent
 from homeledger.schema import MONTH_KEY, RATE_COLUMN
 
-# Rates are read as exact decimals with up to 26 digits before the point and twelve after it.
-RATE_DECIMAL = "decimal(38,12)"
+# Rates with up to twelve digits before the point and twelve after it are averaged as exact decimals. Their sum has ten
+# more digits, so no number of weeks makes it overflow.
+RATE_DECIMAL = "decimal(24,12)"
 
 
 def typed_weekly(raw: DataFrame, date_column: str = "observation_date", rate_column: str = "rate") -> DataFrame:
-    """The raw series with its parsed date (``_date``) and exact decimal rate (``_rate``)."""
-    rate = F.when(is_plain_decimal(rate_column), F.col(rate_column).try_cast(RATE_DECIMAL))
+    """The raw series with its parsed date (``_date``), its rate (``_rate``) and that as an exact decimal (``_exact``).
+
+    A damaged row may hold a rate of any number of digits. One too long for the exact decimal still has its ``_rate``.
+    """
+    usable = is_plain_decimal(rate_column)
     return raw.select(
         F.col(date_column).alias("observation_date"),
         F.col(rate_column).alias("rate"),
         parse_date(date_column).alias("_date"),
-        rate.alias("_rate"),
+        F.when(usable, F.col(rate_column).try_cast("double")).alias("_rate"),
+        F.when(usable, F.col(rate_column).try_cast(RATE_DECIMAL)).alias("_exact"),
     )
 
 
@@ -45,7 +50,7 @@ def load_rate_series(raw: DataFrame, names: Sequence[str] = ("date", RATE_COLUMN
     named = raw.toDF(*names)
     t = typed_weekly(named, names[0], names[1])
     return t.filter(F.col("_date").isNotNull() & F.col("_rate").isNotNull()).select(
-        F.col("_date").alias(names[0]), F.col("_rate").cast("double").alias(names[1])
+        F.col("_date").alias(names[0]), F.col("_rate").alias(names[1])
     )
 
 
@@ -53,12 +58,13 @@ def monthly_average(raw: DataFrame, date_column: str = "observation_date", rate_
     """Mean weekly rate per calendar month, exact in decimal, rounded half-even to 3 decimals.
 
     Every kept row counts, so a repeated week counts twice; months without a
-    kept row are absent.
+    kept row are absent. A month with a rate too long for an exact decimal gets
+    the mean of its rates as doubles.
     """
     t = typed_weekly(raw, date_column, rate_column).filter(F.col("_date").isNotNull() & F.col("_rate").isNotNull())
     return t.groupBy(month_key("_date").alias(MONTH_KEY)).agg(
         F.count(F.lit(1)).alias("weeks"),
-        F.bround(F.avg("_rate"), 3).cast("double").alias(RATE_COLUMN),
+        F.when(F.count("_exact") == F.count("_rate"), F.bround(F.avg("_exact"), 3).cast("double")).otherwise(F.avg("_rate")).alias(RATE_COLUMN),
     )
 
 
@@ -115,6 +121,9 @@ def latest_rates(monthly: DataFrame, n: int = 5) -> DataFrame:
     return ranked.select("rank", MONTH_KEY, "weeks", RATE_COLUMN)
 
 
+JOIN_CHECK_SCHEMA = "rows_before bigint, rows_after bigint, columns_before bigint, columns_after bigint, rows_equal boolean"
+
+
 def join_row_check(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row and column counts before and after the rate join, in one aggregate per side.
 

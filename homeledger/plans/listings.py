@@ -63,12 +63,14 @@ FROM (SELECT coalesce(l.ListingKey, s.ListingKey) AS ListingKey, coalesce(l.n, 0
 
 def county_month_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Housing supply per county and month: new listings, homes for sale at its end, and how many months they last."""
-    return listings.county_month_inventory(residential_extract(spark, base_dir, LISTING), residential_extract(spark, base_dir, SOLD))
+    return listings.county_month_inventory(
+        residential_extract(spark, base_dir, LISTING), residential_extract(spark, base_dir, SOLD), read_extract(spark, base_dir, LISTING)
+    )
 
 
 COUNTY_MONTH_INVENTORY_SQL = f"""
 WITH now AS (SELECT * FROM ({_CURRENT}) WHERE CountyOrParish IS NOT NULL),
-months AS (SELECT DISTINCT strptime(regexp_extract(source_file, '[0-9]{{4}}_[0-9]{{2}}'), '%Y_%m')::DATE AS m FROM {residential_sql('listing_extract')}
+months AS (SELECT DISTINCT strptime(regexp_extract(source_file, '[0-9]{{4}}_[0-9]{{2}}'), '%Y_%m')::DATE AS m FROM listing_extract
            WHERE regexp_extract(source_file, '[0-9]{{4}}_[0-9]{{2}}') <> ''),
 grid AS (SELECT CountyOrParish, m FROM (SELECT DISTINCT CountyOrParish FROM now), months),
 sales AS (SELECT CountyOrParish, date_trunc('month', {date_sql('CloseDate')})::DATE AS m, count(DISTINCT ListingKey) AS n FROM {residential_sql('sold_extract')} GROUP BY 1, 2)

@@ -20,12 +20,12 @@ from homeledger.operators import distributions, market, profiling, quality, rate
 from homeledger.operators.filters import residential
 from homeledger.plans.profile import audit_rows
 from homeledger.schema import KEY_NUMERIC_COLUMNS, Feed
-from homeledger.sources.sinks import stage_done, write_table
+from homeledger.sources.sinks import observed, stage_done, write_table
 
 # What each stage writes; a stage is finished when every one of them is.
 STAGE_OUTPUTS = {
     "ingest": ("combined", "ingest_audit", "residential"),
-    "enrich": ("monthly_rates", "enriched", "join_check", "unmatched_months"),
+    "enrich": ("rejected_weeks", "monthly_rates", "enriched", "join_check", "unmatched_months"),
     "clean": ("cleaned", "cleaning_audit", "copy_pairs", "flag_summary"),
 }
 
@@ -87,9 +87,14 @@ class FeedPipeline:
     def enrich(self, residential_rows: DataFrame, rates_raw: DataFrame) -> DataFrame:
         """Write the monthly rates, the enriched table, the join check and the rows left without a rate."""
         if not self.done("enrich"):
+            write_table(rates.weekly_rate_rejects(rates_raw), self.path("rejected_weeks"))
             monthly = self._write(rates.monthly_average(rates_raw), "monthly_rates")
-            enriched = self._write(rates.enrich_with_rates(residential_rows, monthly, self.feed.month_date_column), "enriched")
-            write_table(rates.join_row_check(residential_rows, enriched), self.path("join_check"))
+            before, rows_before = observed(residential_rows)
+            after, rows_after = observed(rates.enrich_with_rates(before, monthly, self.feed.month_date_column))
+            enriched = self._write(after, "enriched")
+            counts = (rows_before.get["rows"], rows_after.get["rows"], len(before.columns), len(enriched.columns))
+            check = self.spark.createDataFrame([(*counts, counts[0] == counts[1])], rates.JOIN_CHECK_SCHEMA)
+            write_table(check.coalesce(1), self.path("join_check"))
             write_table(rates.unmatched_months(enriched), self.path("unmatched_months"))
         return self._read("enriched")
 
@@ -97,9 +102,10 @@ class FeedPipeline:
         """Write the cleaned table, the cleaning audit, the copy-pair report and the flag summary."""
         if not self.done("clean"):
             cleaned, plan = quality.clean(enriched, self.feed)
-            written = self._write(cleaned, "cleaned")
+            counted, seen = observed(cleaned)
+            written = self._write(counted, "cleaned")
             audit = self.spark.createDataFrame(
-                quality.cleaning_audit_rows(self.feed.name, plan, written.count()), quality.CLEANING_AUDIT_SCHEMA
+                quality.cleaning_audit_rows(self.feed.name, plan, seen.get["rows"]), quality.CLEANING_AUDIT_SCHEMA
             )
             write_table(audit.coalesce(1), self.path("cleaning_audit"))
             pairs = self.spark.createDataFrame(quality.copy_pair_rows(plan), quality.COPY_PAIR_SCHEMA)

@@ -11,12 +11,20 @@ from homeledger.plans.sqlparts import MONTHLY_RATES_BODY, date_sql, enriched_sql
 from homeledger.schema import FEEDS, LAYOUTS, LISTING, SOLD
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.session import new_run_dir
+from homeledger.sources.sinks import write_table
 from homeledger.sources.tables import read_rates_raw
 
 
 def monthly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean weekly 30-year fixed rate per calendar month, rounded half-even to 3 decimals."""
-    return monthly_rates_table(spark, base_dir)
+    """Mean weekly 30-year fixed rate per calendar month, rounded half-even to 3 decimals.
+
+    Writes the monthly table, and beside it the weekly rows that lack a usable date or rate, with the reason.
+    """
+    path = new_run_dir(spark, "monthly_rates")
+    raw = read_rates_raw(spark, base_dir)
+    write_table(rates.weekly_rate_rejects(raw).coalesce(1), f"{path}/rejected_weeks")
+    write_table(rates.monthly_average(raw).coalesce(1), f"{path}/monthly_rates")
+    return spark.read.parquet(f"{path}/monthly_rates")
 
 
 MONTHLY_RATES_SQL = MONTHLY_RATES_BODY

@@ -131,7 +131,7 @@ SOLD = Feed(
     month_date_column="CloseDate",
     price_column="ClosePrice",
     core_columns=CORE_COLUMNS_SOLD,
-    copy_pairs=REPEATED_HEADER_COLUMNS,
+    copy_pairs=(),
 )
 
 LISTING = Feed(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homeledger.functions.numbers import parse_number
+from homeledger.functions.numbers import parse_number, parse_whole
 from homeledger.schema import LAYOUTS, RATES_TABLE, Feed
 
 
@@ -47,8 +47,7 @@ def apply_layout(df: DataFrame, layout: Sequence[tuple[str, str]]) -> DataFrame:
         if dict(df.dtypes)[name] != "string" or dtype == "string":
             known.append(col.cast(dtype).alias(name))
         elif dtype in ("bigint", "int"):
-            number = parse_number(col)
-            known.append(F.when(number == F.floor(number), number.cast(dtype)).alias(name))
+            known.append(parse_whole(col, dtype).alias(name))
         else:
             known.append(parse_number(col).cast(dtype).alias(name))
     names = {name for name, _ in layout}

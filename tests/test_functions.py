@@ -106,3 +106,25 @@ def test_small_helpers(spark):
     assert [tuple(r) for r in got] == [(6.622, 6.62, False, "2024-05"), (0.125, 0.12, False, None), (None, None, True, None)]
     order = [r["x"] for r in sort_descending(df, "x", ["d"]).collect()]
     assert order == [6.6225, 0.125, None]
+
+
+def test_whole_numbers_keep_every_digit(spark):
+    from homeledger.functions import parse_whole
+
+    texts = ["9007199254740993", " -9007199254740993.0 ", "3e2", "3.5", "9223372036854775808", "1,000", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    assert [r[0] for r in df.select(parse_whole("v")).collect()] == [9007199254740993, -9007199254740993, 300, None, None, None, None, None]
+
+
+def test_one_damaged_rate_stops_nothing(spark):
+    from homeledger.operators import rates
+
+    # made-up weeks, some with a rate far too long
+    weeks = [("2024-01-04", "6.61"), ("2024-01-11", "6.62"), ("2024-02-01", "1" * 24), ("2024-02-08", "3"), ("2024-03-07", "9" * 30), ("2024-03-14", ".")]
+    raw = spark.createDataFrame(weeks, "observation_date string, rate string")
+    found = {r["year_month"]: (r["weeks"], r["rate_30yr_fixed"]) for r in rates.monthly_average(raw).collect()}
+    assert found["2024-01"] == (2, 6.615)
+    assert found["2024-02"][0] == 2 and abs(found["2024-02"][1] / 5.5555555555555e22 - 1) < 1e-9
+    assert found["2024-03"][0] == 1 and abs(found["2024-03"][1] / 1e30 - 1) < 1e-9
+    assert [r["rate"] for r in rates.weekly_rate_rejects(raw).collect()] == ["."]
+    assert rates.load_rate_series(raw).count() == 5
