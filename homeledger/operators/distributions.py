@@ -41,7 +41,12 @@ def _num(c: Column) -> Column:
 
 
 def value_counts_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(column, value, cnt)``: rows per distinct value of each column, the null value included."""
+    """``(column, value, cnt)``: rows per distinct value of each column, the null value included.
+
+    A table that already holds these counts is taken as it is. Written once, it serves every report of this module.
+    """
+    if df.columns == ["column", "value", "cnt"]:
+        return df.where(F.col("column").isin(*columns))
     return values_long(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -289,6 +294,18 @@ def outlier_rows(df: DataFrame, column: str, k: float = 1.5) -> DataFrame:
 
 def suspicious_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Negative count, zero count (either sign of zero), min and max per column; one scan, no shuffle."""
+    if df.columns == ["column", "value", "cnt"]:
+        v = F.col("value")
+        found = df.groupBy("column").agg(
+            F.sum(F.when(v < 0, F.col("cnt")).otherwise(0)).alias("negative_count"),
+            F.sum(F.when(v == 0, F.col("cnt")).otherwise(0)).alias("zero_count"),
+            F.min(v).alias("min"),
+            F.max(v).alias("max"),
+        )
+        zero = F.lit(0).cast("long")
+        return _with_all_columns(df, columns, found).select(
+            "column", F.coalesce("negative_count", zero).alias("negative_count"), F.coalesce("zero_count", zero).alias("zero_count"), "min", "max"
+        )
     return wide_to_long(
         df,
         columns,

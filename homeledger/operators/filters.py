@@ -5,10 +5,11 @@ from __future__ import annotations
 import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.schema import RESIDENTIAL
+from homeledger.sources.sinks import write_table
 
 _COMPARISONS = {">": operator.gt, "<": operator.lt, "=": operator.eq, "==": operator.eq}
 
@@ -69,6 +70,24 @@ def preview_head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFram
     return df.orderBy(*[F.asc_nulls_first(c) for c in order_by]).limit(n)
 
 
+def number_rows(df: DataFrame, order_by: Sequence[str], path: str) -> DataFrame:
+    """Add ``position``, the place of each row in the given order (nulls first), counted from 1 without gaps.
+
+    The rows are sorted by range into many tasks and written to ``path`` with their place in the task. The sizes of all
+    tasks before then give the place in the table, so no task sees more than its range.
+    """
+    order = [F.asc_nulls_first(c) for c in order_by]
+    # the id holds the task in its upper bits and the row's number within the task in the lower 33
+    write_table(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()), path)
+    task = F.shiftright("_place", 33)
+    placed = df.sparkSession.read.parquet(path).withColumn("_task", task)
+    sizes = placed.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")
+    offsets = F.broadcast(sizes.select("_task", before.alias("_before")))  # a row for each task
+    position = F.col("_before") + F.col("_place") - F.shiftleft("_task", 33) + 1
+    return placed.join(offsets, "_task").select(position.alias("position"), *[F.col(f"`{c}`") for c in df.columns])
+
+
 def preview_tail(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The last ``n`` rows in the given order, returned in ascending order."""
     last = df.orderBy(*[F.desc_nulls_last(c) for c in order_by]).limit(n)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homeledger.functions.dates import month_key, parse_date
+from homeledger.functions.flags import quality_flag_columns
 from homeledger.functions.numbers import percent
 from homeledger.operators.distributions import exact_percentiles
 from homeledger.schema import MONTH_KEY, RATE_COLUMN
@@ -109,3 +113,41 @@ def monthly_median_with_rate(df: DataFrame, date_column: str, price: str, monthl
     per_month = q.select(MONTH_KEY, "rows", F.col("q")[0].alias("median_price"))
     rates = F.broadcast(monthly_rates.select(MONTH_KEY, RATE_COLUMN))
     return per_month.join(rates, MONTH_KEY, "left").select(MONTH_KEY, "rows", "median_price", RATE_COLUMN)
+
+
+INVALID_FLAGS = ("invalid_closeprice_flag", "invalid_livingarea_flag", "invalid_dom_flag", "invalid_bedrooms_flag", "invalid_bathrooms_flag")
+
+
+def county_month_report(sales: DataFrame, monthly: DataFrame, county: str = "CountyOrParish") -> DataFrame:
+    """Sales, median prices, days on market, price change on the year and mortgage rate per county and month.
+
+    ``sales`` are enriched rows; those with an invalid value, without a county or without a month are left out. The
+    change compares the median with that of the same county's month a year before, null if there is none.
+    """
+    flags = quality_flag_columns(False, sales.columns)
+    valid = sales.where(~reduce(operator.or_, [flags[name] for name in INVALID_FLAGS])).where(F.col(county).isNotNull() & F.col(MONTH_KEY).isNotNull())
+    measures = {
+        "median_close_price": F.col("ClosePrice"),
+        "median_price_per_sqft": F.try_divide("ClosePrice", "LivingArea"),
+        "median_dom": F.col("DaysOnMarket"),
+        "median_close_to_list": F.when(F.col("ListPrice") > 0, F.try_divide("ClosePrice", "ListPrice")),
+    }
+    long = valid.select(county, MONTH_KEY, F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), m.alias("value")) for name, m in measures.items()])))
+    medians = exact_percentiles(long, [county, MONTH_KEY, "measure"], [0.5])
+    per_month = medians.groupBy(county, MONTH_KEY).agg(
+        F.max("rows").alias("sales"), *[F.max(F.when(F.col("measure") == name, F.col("q")[0])).alias(name) for name in measures]
+    )
+    # each month also goes to the month a year later, where it is the price to compare with
+    price = F.col("median_close_price")
+    later = F.concat(F.lpad((F.substring(MONTH_KEY, 1, 4).cast("int") + 1).cast("string"), 4, "0"), F.substring(MONTH_KEY, 5, 3))
+    row = F.struct("sales", *measures)
+    both = F.array(
+        F.struct(F.col(MONTH_KEY).alias("month"), row.alias("row"), F.lit(None).cast("double").alias("before")),
+        F.struct(later.alias("month"), F.lit(None).alias("row"), price.alias("before")),
+    )
+    compared = per_month.select(county, F.inline(both)).groupBy(county, "month").agg(F.max("row").alias("row"), F.max("before").alias("before"))
+    report = compared.where(F.col("row").isNotNull()).select(
+        county, F.col("month").alias(MONTH_KEY), "row.*", (100 * (F.try_divide("row.median_close_price", "before") - 1)).alias("yoy_pct")
+    )
+    rates = F.broadcast(monthly.select(MONTH_KEY, RATE_COLUMN))
+    return report.join(rates, MONTH_KEY, "left").select(county, MONTH_KEY, "sales", *measures, "yoy_pct", RATE_COLUMN)

@@ -48,6 +48,21 @@ COMBINED_EXTRACTS_SQL = "SELECT 'listing' AS feed, * FROM listing_extract\nUNION
 )
 
 
+def _profile(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
+    extract = read_extract(spark, base_dir, feed)
+    return FeedPipeline(spark, feed, resumable_dir(spark, f"profile_{feed.name}", extract)).profile(extract)
+
+
+def profile_sold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every profiling report of the sold feed, and its residential table without sparse columns, which is returned."""
+    return _profile(spark, base_dir, SOLD)
+
+
+def profile_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every profiling report of the listing feed, and its residential table without sparse columns, which is returned."""
+    return _profile(spark, base_dir, LISTING)
+
+
 def _end_to_end(spark: SparkSession, base_dir: str, feed: Feed) -> DataFrame:
     inputs = read_extract(spark, base_dir, feed), read_rates_raw(spark, base_dir)
     return FeedPipeline(spark, feed, resumable_dir(spark, f"end_to_end_{feed.name}", *inputs)).run(*inputs)

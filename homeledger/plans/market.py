@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.operators import market
 from homeledger.operators.filters import filter_by_comparison
-from homeledger.plans.common import monthly_rates_table, residential_extract
+from homeledger.plans.common import enriched_feed, monthly_rates_table, residential_extract
 from homeledger.plans.sqlparts import MONTHLY_RATES_BODY, date_sql, month_sql, pct_sql, residential_sql
 from homeledger.schema import LISTING, SOLD, Feed
 
@@ -168,3 +168,22 @@ WHERE a.year_month IS NOT NULL"""
 
 MONTHLY_MEDIAN_CLOSE_PRICE_WITH_RATE_SQL = _monthly_median_sql("sold_extract", "CloseDate", "ClosePrice")
 MONTHLY_MEDIAN_LIST_PRICE_WITH_RATE_SQL = _monthly_median_sql("listing_extract", "ListingContractDate", "ListPrice")
+
+
+def county_month_market_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly report per county: sales, median prices and days on market, change on the year, mortgage rate."""
+    return market.county_month_report(enriched_feed(spark, base_dir, SOLD), monthly_rates_table(spark, base_dir))
+
+
+COUNTY_MONTH_MARKET_REPORT_SQL = f"""
+WITH months AS (
+  SELECT CountyOrParish, year_month, count(*) AS sales, median(ClosePrice) AS median_close_price, median(ClosePrice / nullif(LivingArea, 0)) AS median_price_per_sqft,
+         median(DaysOnMarket) AS median_dom, median(ClosePrice / ListPrice) FILTER (WHERE ListPrice > 0) AS median_close_to_list
+  FROM (SELECT *, {month_sql('CloseDate')} AS year_month FROM {residential_sql('sold_extract')})
+  WHERE CountyOrParish IS NOT NULL AND year_month IS NOT NULL AND coalesce(ClosePrice > 0, true) AND coalesce(LivingArea > 0, true)
+        AND coalesce(DaysOnMarket >= 0, true) AND coalesce(BedroomsTotal >= 0, true) AND coalesce(BathroomsTotalInteger >= 0, true)
+  GROUP BY 1, 2)
+SELECT a.*, 100 * (a.median_close_price / b.median_close_price - 1) AS yoy_pct, m.rate_30yr_fixed
+FROM months a
+LEFT JOIN months b ON a.CountyOrParish = b.CountyOrParish AND a.year_month = strftime(strptime(b.year_month, '%Y-%m') + INTERVAL 1 YEAR, '%Y-%m')
+LEFT JOIN ({MONTHLY_RATES_BODY}) m ON a.year_month = m.year_month"""

@@ -10,6 +10,7 @@ stage back from its written table also cuts the lineage between stages.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.operators import distributions, market, profiling, quality, rates
-from homeledger.operators.filters import residential
+from homeledger.operators.filters import preview_head, residential
 from homeledger.plans.profile import audit_rows
-from homeledger.schema import KEY_NUMERIC_COLUMNS, Feed
+from homeledger.schema import KEY_NUMERIC_COLUMNS, MONTH_KEY, Feed
 from homeledger.sources.sinks import observed, stage_done, write_table
 
 # What each stage writes; a stage is finished when every one of them is.
@@ -114,51 +115,63 @@ class FeedPipeline:
         return self._read("cleaned")
 
     def profile(self, extract: DataFrame, top: int = 10) -> DataFrame:
-        """Write every profiling report under ``profile/``; return the residential table without sparse columns.
+        """Write every profiling report under ``profile/``, and the residential table without sparse columns.
 
-        Reports already written are skipped, so a stopped profiling run
-        resumes with the first missing report.
+        The value counts of the key fields are written first, and every distribution report is made from them instead
+        of the extract. Reports already written are skipped, so a stopped profiling run resumes with the first missing
+        report. Returns the written table.
         """
-        reports = profile_feed(extract, self.feed, top)
-        for name, report in reports.items():
-            if name != "without_sparse" and not stage_done(self.spark, self.path(f"profile/{name}")):
-                write_table(report, self.path(f"profile/{name}"))
-        return reports["without_sparse"]
+        counts = self._once("profile/value_counts", lambda: distributions.value_counts_by_column(residential(extract), KEY_NUMERIC_COLUMNS))
+        for name, report in profile_feed(extract, self.feed, top, counts).items():
+            self._once(f"profile/{name}", lambda report=report: report)
+        sparse = [r["column"] for r in self._read("profile/missing").where("gt_90pct_missing").collect()]
+        return self._once("profile/without_sparse", lambda: residential(extract).drop(*sparse))
+
+    def _once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if not stage_done(self.spark, self.path(name)):
+            write_table(make(), self.path(name))
+        return self._read(name)
 
     def run(self, extract: DataFrame, rates_raw: DataFrame) -> DataFrame:
         """All three stages, each skipped when already finished."""
         return self.clean(self.enrich(self.ingest(extract), rates_raw))
 
+    def preview(self, name: str = "enriched", n: int = 5) -> DataFrame:
+        """The first ``n`` rows of a stage's table (combined, residential, enriched or cleaned), always the same ones."""
+        table = self._read(name)
+        order = (MONTH_KEY, self.feed.month_date_column, "ListingKey", "source_file", self.feed.price_column)
+        return preview_head(table, [c for c in order if c in table.columns], n)
+
     def report(self, name: str) -> DataFrame:
         return self._read(name)
 
 
-def profile_feed(extract: DataFrame, feed: Feed, top: int = 10) -> dict[str, DataFrame]:
-    """The profiling stage of a feed as reports, keyed by name.
+def profile_feed(extract: DataFrame, feed: Feed, top: int = 10, counts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The profiling stage of a feed as reports, keyed by name, each of which runs when it is written or shown.
 
-    ``extract`` holds every property type; residential reports filter it.
-    ``without_sparse`` is the residential table without columns strictly more
-    than 90% null, decided by one measuring job when this is called; every
-    other report runs only when it is written or shown.
+    ``extract`` holds every property type; residential reports filter it. With ``counts``, a table of value counts of
+    the residential rows, the distribution reports read that instead. Without it, ``without_sparse`` is the residential
+    table without columns strictly more than 90% null, which one job measures when this is called.
     """
     rows = residential(extract)
+    values = rows if counts is None else counts
     medians = market.grouped_median(rows, "CountyOrParish", feed.price_column)
-    return {
+    reports = {
         "shape": profiling.table_shape(rows),
         "schema": profiling.schema_profile(rows),
         "property_types": profiling.value_counts(extract, "PropertyType"),
         "residential_share": profiling.category_share(extract),
         "missing": profiling.missing_report(rows),
-        "describe": distributions.describe_numeric(rows, KEY_NUMERIC_COLUMNS),
-        "percentiles": distributions.percentile_summary(rows, KEY_NUMERIC_COLUMNS),
-        "outlier_rates": distributions.outlier_rates(rows, KEY_NUMERIC_COLUMNS),
-        "boxplots": distributions.boxplot_stats(rows, KEY_NUMERIC_COLUMNS),
-        "histograms": distributions.histogram(rows, KEY_NUMERIC_COLUMNS),
-        "densities": distributions.kde_curve(rows, KEY_NUMERIC_COLUMNS),
-        "suspicious": distributions.suspicious_values(rows, KEY_NUMERIC_COLUMNS),
+        "describe": distributions.describe_numeric(values, KEY_NUMERIC_COLUMNS),
+        "percentiles": distributions.percentile_summary(values, KEY_NUMERIC_COLUMNS),
+        "outlier_rates": distributions.outlier_rates(values, KEY_NUMERIC_COLUMNS),
+        "boxplots": distributions.boxplot_stats(values, KEY_NUMERIC_COLUMNS),
+        "histograms": distributions.histogram(values, KEY_NUMERIC_COLUMNS),
+        "densities": distributions.kde_curve(values, KEY_NUMERIC_COLUMNS),
+        "suspicious": distributions.suspicious_values(values, KEY_NUMERIC_COLUMNS),
         "price_vs_list": market.price_comparison(rows),
         "date_consistency": market.date_consistency_counts(rows),
         "county_medians": medians,
         "top_counties": market.top_k(medians, "median_price", "CountyOrParish", top),
-        "without_sparse": quality.drop_sparse_columns(rows),
     }
+    return reports if counts is not None else reports | {"without_sparse": quality.drop_sparse_columns(rows)}

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import rates
+from homeledger.operators.filters import number_rows
 from homeledger.plans.common import enriched_feed, monthly_rates_table, residential_extract
 from homeledger.plans.sqlparts import MONTHLY_RATES_BODY, date_sql, enriched_sql, pct_sql, residential_sql
-from homeledger.schema import FEEDS, LAYOUTS, LISTING, SOLD
+from homeledger.schema import FEEDS, LAYOUTS, LISTING, MONTH_KEY, RATE_COLUMN, SOLD
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.session import new_run_dir
 from homeledger.sources.sinks import write_table
@@ -56,6 +57,29 @@ FROM (SELECT observation_date, rate, {date_sql('observation_date')} AS d,
 WHERE d IS NULL OR r IS NULL"""
 
 
+PREVIEW_ORDER = (MONTH_KEY, "key_date", "ListingKey", "source_file", "price")
+
+
+def preview_head(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The enriched rows of each feed numbered in a fixed order, so that any first n rows are a repeatable spot check."""
+    numbered = []
+    for feed in FEEDS:
+        rows = enriched_feed(spark, base_dir, feed).select(
+            F.col(feed.month_date_column).alias("key_date"), MONTH_KEY, F.col(feed.price_column).alias("price"), RATE_COLUMN, "ListingKey", "source_file"
+        )
+        numbered.append(number_rows(rows, PREVIEW_ORDER, new_run_dir(spark, f"preview_{feed.name}")).select(F.lit(feed.name).alias("feed"), "*"))
+    return numbered[0].unionByName(numbered[1])
+
+
+PREVIEW_HEAD_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{feed.name}' AS feed,
+       row_number() OVER (ORDER BY year_month NULLS FIRST, {feed.month_date_column} NULLS FIRST, ListingKey, source_file, {feed.price_column} NULLS FIRST) AS position,
+       {feed.month_date_column} AS key_date, year_month, {feed.price_column} AS price, rate_30yr_fixed, ListingKey, source_file
+FROM {enriched_sql(feed.table, feed.month_date_column)}"""
+    for feed in FEEDS
+)
+
+
 def latest_monthly_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five latest months of the monthly rate series, ranked from the oldest of them."""
     return rates.latest_rates(monthly_rates_table(spark, base_dir), 5)

@@ -81,3 +81,32 @@ def test_a_local_warehouse_is_refused_on_a_cluster():
     assert warehouse_root("hdfs://store/tables", "yarn") == "hdfs://store/tables/_homeledger_work"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         warehouse_root("file:/tables", "yarn")
+
+
+def test_text_numbers_are_typed_and_unreadable_ones_counted(spark, scratch):
+    from homeledger.plans.landing import land_numbers
+
+    # made-up fields as a careless export might write them
+    rows = [("a", "1500.0", "3"), ("b", "1,500.0", None), ("b", "1,500.0", None), ("c", "7f", "x"), ("d", "-1e3", " 2"), ("e", None, "")]
+    df = spark.createDataFrame(rows, "ListingKey string, price string, rooms string")
+    typed = sorted((tuple(r) for r in land_numbers(df, ["price", "rooms"], f"{scratch}/typed").collect()), key=str)
+    assert typed == [("a", 1500.0, 3.0, 0), ("b", None, None, 1), ("b", None, None, 1), ("c", None, None, 2), ("d", -1000.0, None, 1), ("e", None, None, 1)]
+    assert {tuple(r) for r in spark.read.parquet(f"{scratch}/typed_unreadable").collect()} == {("price", 3), ("rooms", 3)}
+
+
+def test_rows_are_counted_per_file(spark, scratch):
+    import os
+
+    from homeledger.plans.landing import land_extract
+    from homeledger.schema import SOLD
+
+    os.makedirs(f"{scratch}/csv")
+    # made-up files; the second has one row with a field too many
+    for name, body in (("sold_2024_01.csv", "k1,9007199254740993\nk2,\n"), ("sold_2024_02.csv", "k3,1\nk4,2,3\n")):
+        with open(f"{scratch}/csv/{name}", "w") as f:
+            f.write("ListingKey,ListingKeyNumeric\n" + body)
+    assert land_extract(spark, f"{scratch}/csv", SOLD, scratch).count() == 1
+    files = spark.read.parquet(f"{scratch}/sold_extract_files.parquet")
+    assert {tuple(r) for r in files.collect()} == {("sold_2024_01.csv", 2, 0), ("sold_2024_02.csv", 2, 1)}
+    landed = {r["ListingKey"]: r["ListingKeyNumeric"] for r in spark.read.parquet(f"{scratch}/sold_extract.parquet").collect()}
+    assert landed == {"k1": 9007199254740993, "k2": None, "k3": 1, "k4": 2}

@@ -82,3 +82,29 @@ def test_load_rate_series_names_by_position_and_drops_bad_rows(spark):
     rows = [tuple(r) for r in rates.load_rate_series(raw).collect()]
     assert rows == [(dt.datetime(2024, 1, 4), 6.62)]
     assert rates.load_rate_series(raw).columns == ["date", "rate_30yr_fixed"]
+
+
+def test_rows_are_numbered_without_gaps(spark, scratch):
+    from homeledger.operators.filters import number_rows
+
+    rows = [(i * 7919 % 1000 if i % 10 else None, "x" if i % 3 else None) for i in range(2000)]
+    found = number_rows(spark.createDataFrame(rows, "a int, b string").repartition(7), ["a", "b"], f"{scratch}/numbered").orderBy("position").collect()
+    assert [r["position"] for r in found] == list(range(1, 2001))
+    assert [(r["a"], r["b"]) for r in found] == sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None))
+    assert number_rows(spark.createDataFrame([], "a int"), ["a"], f"{scratch}/empty").count() == 0
+
+
+def test_change_on_the_year_skips_missing_years(spark):
+    from homeledger.operators.market import county_month_report
+
+    # made-up sales of one county: 2024-01, 2025-01 and 2027-01
+    prices = [("2024-01-02", 100.0), ("2024-01-03", 300.0), ("2025-01-02", 250.0), ("2027-01-02", 500.0), ("2025-01-09", -1.0)]
+    columns = "CountyOrParish string, year_month string, ClosePrice double, LivingArea double, DaysOnMarket double, ListPrice double"
+    sales = spark.createDataFrame([("A", d[:7], p, 10.0, None, 0.0) for d, p in prices], columns)
+    monthly = spark.createDataFrame([("2025-01", 6.5)], "year_month string, rate_30yr_fixed double")
+    found = {r["year_month"]: tuple(r)[2:] for r in county_month_report(sales, monthly).collect()}
+    assert found == {
+        "2024-01": (2, 200.0, 20.0, None, None, None, None),
+        "2025-01": (1, 250.0, 25.0, None, None, 25.0, 6.5),
+        "2027-01": (1, 500.0, 50.0, None, None, None, None),
+    }

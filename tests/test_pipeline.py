@@ -2,6 +2,11 @@
 
 import os
 
+import pytest
+
+from homeledger.operators import quality
+from homeledger.operators.filters import residential
+from homeledger.plans import distribution
 from homeledger.plans import quality as quality_jobs
 from homeledger.plans.pipeline import FeedPipeline
 from homeledger.schema import LISTING, SOLD
@@ -80,7 +85,36 @@ def test_profile_stage_writes_every_report(spark, sf0001, scratch):
     pipeline = FeedPipeline(spark, SOLD, scratch)
     table = pipeline.profile(read_extract(spark, sf0001, SOLD))
     names = sorted(os.listdir(os.path.join(scratch, "sold", "profile")))
-    assert "top_counties" in names and "histograms" in names and "without_sparse" not in names
+    assert "top_counties" in names and "histograms" in names and "without_sparse" in names
     assert all(stage_done(spark, pipeline.path(f"profile/{n}")) for n in names)
     assert pipeline.report("profile/top_counties").count() <= 10
     assert "BuilderName" not in table.columns
+
+
+@pytest.mark.parametrize("feed", [SOLD, LISTING])
+def test_profile_reports_equal_their_own_jobs(spark, sf001, scratch, feed):
+    pipeline = FeedPipeline(spark, feed, scratch)
+    extract = read_extract(spark, sf001, feed)
+    table = pipeline.profile(extract)
+    jobs = {
+        "describe": distribution.describe_numeric_sold if feed is SOLD else distribution.describe_numeric_listing,
+        "percentiles": distribution.percentile_summary_sold if feed is SOLD else distribution.percentile_summary_listing,
+        "outlier_rates": distribution.iqr_outlier_rates_sold if feed is SOLD else distribution.iqr_outlier_rates_listing,
+        "suspicious": distribution.suspicious_values_sold if feed is SOLD else distribution.suspicious_values_listing,
+        "histograms": distribution.histogram_sold if feed is SOLD else distribution.histogram_listing,
+    }
+    for name, job in jobs.items():
+        own, written = _sorted(job(spark, sf001)), _sorted(pipeline.report(f"profile/{name}"))
+        assert len(own) == len(written)
+        for a, b in zip(own, written, strict=True):
+            assert [x if isinstance(x, str) else pytest.approx(x, nan_ok=True) if x is not None else None for x in a] == list(b), name
+    expected = quality.drop_sparse_columns(residential(extract))
+    assert table.columns == expected.columns and _sorted(table) == _sorted(expected)
+
+
+def test_previews_of_every_stage(spark, sf0001, scratch):
+    pipeline = FeedPipeline(spark, SOLD, scratch)
+    pipeline.run(read_extract(spark, sf0001, SOLD), read_rates_raw(spark, sf0001))
+    for name in ("combined", "residential", "enriched", "cleaned"):
+        rows = pipeline.preview(name, 7).collect()
+        assert len(rows) == 7 and rows == pipeline.preview(name, 9).collect()[:7]
