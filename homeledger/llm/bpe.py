@@ -149,11 +149,20 @@ def _encode_short(definition: str, back: bool):
     return encode
 
 
+def _steps(positions: np.ndarray) -> bytes:
+    """Rising positions as their differences, small numbers that shuffles compress well."""
+    return np.diff(positions, prepend=0).astype("<u4").tobytes()
+
+
+def _positions(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, dtype="<u4"), dtype=np.int64)
+
+
 def _encode_pieces(definition: str):
     @F.pandas_udf("ids binary, chars binary, tokens binary")
     def encode(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(
-            [[x.ids.tobytes(), x.chars.astype("<u4").tobytes(), x.tokens.astype("<u4").tobytes()] for x in (encode_piece(definition, t) for t in texts)],
+            [[x.ids.tobytes(), _steps(x.chars), _steps(x.tokens)] for x in (encode_piece(definition, t) for t in texts)],
             columns=["ids", "chars", "tokens"],
         )
 
@@ -165,7 +174,7 @@ def _join_texts(definition: str, back: bool):
     def join(texts: pd.Series, ids: pd.Series, chars: pd.Series, tokens: pd.Series) -> pd.DataFrame:
         found = []
         for row in zip(texts, ids, chars, tokens, strict=True):
-            pieces = [Encoded(text, *(np.frombuffer(x, dtype="<u4").astype(np.int64) for x in rest)) for text, *rest in zip(*row, strict=True)]
+            pieces = [Encoded(t, np.frombuffer(i, dtype="<u4"), _positions(c), _positions(k)) for t, i, c, k in zip(*row, strict=True)]
             found.append(join_tree(definition, pieces).ids.astype("<u4").tobytes())
         return _finished(definition, found, back)
 
@@ -188,9 +197,11 @@ def encode(df: DataFrame, definition: str, text: str = "text", piece_chars: int
     def cut(i: Column) -> Column:
         return F.floor(i * F.col("n") / F.col("count")).cast("int")
 
+    # the text travels as its pieces only, and is put together again with its row
+    others = [F.col(f"`{c}`") for c in rows.columns if c.lower() != text.lower()]
     pieces = (
         rows.where(long)
-        .select(F.struct("*").alias("row"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("id"))
+        .select(F.struct(F.lit(True).alias("first piece"), *others).alias("row"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("id"))
         .withColumn("n", F.char_length("text").cast("long"))
         .withColumn("count", F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / piece_chars))).cast("int"))
         .select("row", "text", "id", "n", "count", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("piece"))
@@ -206,7 +217,7 @@ def encode(df: DataFrame, definition: str, text: str = "text", piece_chars: int
     parts = F.array_sort(F.collect_list(F.struct("piece", "text", "encoded")))
     whole = pieces.groupBy("id").agg(F.first("row", ignorenulls=True).alias("row"), parts.alias("parts"))
     joined = whole.select(
-        "row.*",
+        *[F.array_join("parts.text", "").alias(c) if c.lower() == text.lower() else F.col(f"row.`{c}`") for c in rows.columns],
         _join_texts(definition, back)(*[F.col(f"parts.{c}") for c in ("text", "encoded.ids", "encoded.chars", "encoded.tokens")]).alias("encoded text"),
     )
     ids = F.col("encoded text.ids")

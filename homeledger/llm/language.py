@@ -18,9 +18,8 @@ UNDETERMINED = "und"
 PASSAGES, PASSAGE_CHARS = 64, 1500
 PIECE_BYTES = 2048
 COMPRESSION_LEVEL = 6
+#: Texts with a narrower margin are rejected. Sizes are whole bytes, so a margin counts as one byte wider than measured.
 MIN_SCORE = 0.002
-#: Shorter texts are too small for a margin to mean anything, so a narrow one isn't held against them.
-MARGIN_CHARS = 200
 
 
 def letters_only(text: Column) -> Column:
@@ -69,20 +68,20 @@ def compressed_sizes(text: str, dictionaries: tuple[tuple[str, bytes], ...]) ->
 
 
 def language_of(text: Column, dictionaries: dict[str, bytes]) -> Column:
-    """A struct of the smallest dictionary's language and the relative margin to the second smallest."""
+    """A struct of the smallest dictionary's language, the relative margin to the second smallest, and its widest value."""
     held = tuple(sorted(dictionaries.items()))
     names = [name for name, _ in held]
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, at_most double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         found = []
         for t in texts:
             if not t or not names:
-                found.append((UNDETERMINED, 0.0))
+                found.append((UNDETERMINED, 0.0, 0.0))
                 continue
-            order = sorted(zip(compressed_sizes(t, held), names, strict=True))
-            found.append((order[0][1], 1 - order[0][0] / order[1][0] if len(order) > 1 else 1.0))
-        return pd.DataFrame(found, columns=["lang", "score"])
+            (least, name), *others = sorted(zip(compressed_sizes(t, held), names, strict=True))
+            found.append((name, 1 - least / others[0][0], 1 - (least - 1) / others[0][0]) if others else (name, 1.0, 1.0))
+        return pd.DataFrame(found, columns=["lang", "score", "at_most"])
 
     return identify(letters_only(text))
 
@@ -98,7 +97,7 @@ def identify_languages(df: DataFrame, dictionaries: dict[str, bytes], text: str
     return (
         found.withColumn("lang_pred", lang)
         .withColumn("score", score)
-        .withColumn("rejected", (lang == UNDETERMINED) | ((score < min_score) & (F.char_length(text) >= MARGIN_CHARS)))
+        .withColumn("rejected", (lang == UNDETERMINED) | (F.col("language found.at_most") < min_score))
         .drop("language found")
     )
 

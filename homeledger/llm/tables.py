@@ -21,6 +21,12 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few_rows_at_once(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """Have the session hand Python functions ``rows`` rows at a time: with whole texts, Spark's 10,000 fill a worker."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+    return df
+
+
 def lookup(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
     """A small table of rows made on the driver, as a plain expression without Python or RDD code."""
     text = json.dumps(list(rows))

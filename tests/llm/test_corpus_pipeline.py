@@ -10,9 +10,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, table, scratch):
     rows = [(1, text, "en", "a", 1), (2, text, "en", None, None), (3, None, None, None, None), (4, "", "en", "a", 0), (None, "le chat", "fr", "b", 7)]
     for docs in (table(rows, DOCUMENTS), table([], DOCUMENTS)):
         for _, stage in corpus_pipeline.STAGES[:-1]:
-            found = stage(spark, docs.selectExpr("*", "'x' as start", "'y' as copies"), scratch)
-            assert found.columns == [*docs.columns, "start", "copies"]
-            found.collect()
+            found = stage(spark, docs.selectExpr("*", "'x' as start", "'y' as copies", "'z' as score", "'z' as rejected", "'z' as lang_pred"), scratch)
+            assert found.columns == [*docs.columns, "start", "copies", "score", "rejected", "lang_pred"]
+            assert {r[-5:] for r in found.collect()} <= {("x", "y", "z", "z", "z")}
         assert corpus_pipeline.token_ids(spark, docs, scratch).where("not exact").count() == 0
 
 

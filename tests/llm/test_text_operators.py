@@ -50,6 +50,16 @@ def test_languages_of_odd_texts(table):
     assert {r["lang_pred"] for r in language.identify_languages(rows, {}).collect()} == {"und"}
 
 
+def test_one_rule_rejects_texts_of_any_length(table):
+    # made-up dictionaries that are the same, so neither fits better
+    same = {"en": b"the cat sat on the mat", "xx": b"the cat sat on the mat"}
+    texts = table([(n, ("the cat " * n)[:n]) for n in (199, 200, 201)], "doc_id long, text string")
+    assert {r["rejected"] for r in language.identify_languages(texts, same).collect()} == {False}
+    source = random.Random(9)
+    long = table([(1, _words(source, 2000))], "doc_id long, text string")
+    assert language.identify_languages(long, same).first()["rejected"]
+
+
 def test_fingerprints_estimate_generalised_jaccard(table):
     words = [f"w{i}" for i in range(3000)]
     rows = [(share, " ".join(words), " ".join(words[: int(3000 * share)])) for share in (0.25, 0.5, 0.75, 1.0)]
