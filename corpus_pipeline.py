@@ -15,12 +15,14 @@ from homeledger.llm.language import identify_languages, train_dictionaries
 from homeledger.llm.mixing import LANGUAGE_WEIGHTS, mixing_rates
 from homeledger.llm.neardup import near_duplicates
 from homeledger.llm.passages import cut_passages, repeated_passages
-from homeledger.llm.tables import stored
+from homeledger.llm.tables import few_rows_at_once, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose text is missing, has no letter, or is close to no language more than to another."""
-    return identify_languages(docs, train_dictionaries(docs)).where(~F.col("rejected") & F.col("doc_id").isNotNull()).select(docs.columns)
+    few_rows_at_once(docs)
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("document"), "text")
+    return identify_languages(rows, train_dictionaries(docs)).where(~F.col("rejected")).select("document.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
