@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Texts are joined into blocks of about this many bytes, so memory doesn't grow with the batch.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 SHINGLE_WORDS = 5
 
 _BASE = np.uint64(0x9E3779B97F4A7C17)
