@@ -45,6 +45,7 @@ def mixed_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``exact`` says whether the ids decode to the very same text."""
+    few_rows_at_once(docs, 100)  # each row holds its text twice, its ids and its word positions
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return encode(docs, tokenizer_definition(), decoded="decoded").withColumn("exact", exact).select("doc_id", "lang", "source", "n_tokens", "token_ids", "exact")
 
