@@ -1,10 +1,11 @@
 """Approximate nearest neighbours by cosine: a neighbour graph built with NN-descent, and greedy search in it.
 
-Every vector starts with its nearest ones inside small random cells and inside a random part of all vectors, so that one
-far from all others has neighbours too. In each round the neighbours of a vector, and those
-whose neighbour it is, are introduced to each other, since neighbours of neighbours are likely neighbours. Queries walk
-the graph from themselves and a few random vectors: again and again they look at the neighbours of the nearest vectors
-found so far, until nothing new is near.
+Every vector starts with its nearest ones inside random cells and inside a random part of all vectors, so that one far
+from all others has neighbours too. In each round the nearest neighbours of a vector, and the nearest of those whose
+neighbour it is, are introduced to each other, since neighbours of neighbours are likely neighbours. Only pairs that
+improve a list leave the task. Queries walk the graph from themselves: again and again they look at the neighbours of
+the nearest vectors found so far, until nothing new is near. For that the vectors lie in blocks, and a query visits a
+block once a round with all it wants to know there.
 """
 
 from __future__ import annotations
@@ -18,39 +19,44 @@ from pyspark.sql import functions as F
 
 from homeledger.llm.neardup import whole_groups
 from homeledger.llm.tables import stored
+from homeledger.llm.words import mix
 
 NEIGHBOURS = 20
-#: Random ways to cut the vectors into cells, and about how many vectors a cell has.
-CUTS, CELL_ROWS = 4, 256
+#: Random ways to cut the vectors into cells, and about how many vectors a cell or a block has.
+CUTS, CELL_ROWS = 6, 2048
+#: Neighbours of either direction that a vector introduces to each other.
+CIRCLE = 10
 #: The graph is done when a round changes fewer than this share of its edges.
 ROUNDS, SETTLED = 8, 0.05
-#: Vectors that a search keeps, and how many of them it may look behind in a round.
-BEAM, STEPS_AT_ONCE = 256, 64
-#: Random vectors from which every search starts besides its own.
-ENTRIES = 16
+#: Vectors that a search keeps; it looks behind each of them.
+BEAM = 256
+ROWS_AT_ONCE = 512
+
+
+def _stack(vectors: pd.Series) -> np.ndarray:
+    return np.array(vectors.tolist(), dtype=np.float64)
 
 
 def _unit(vectors: pd.Series) -> pd.Series:
     """Vectors of length 1 as 32-bit floats; null for those that have no direction."""
-    found = []
-    for v in vectors:
-        x = None if v is None else np.array([np.nan if c is None else c for c in v], dtype=np.float64)
-        length = 0.0 if x is None else np.linalg.norm(x / (np.abs(x).max(initial=0.0) or 1.0))
-        usable = x is not None and np.isfinite(x).all() and length > 0
-        found.append((x / np.abs(x).max() / length).astype("<f4").tobytes() if usable else None)
+    found = np.full(len(vectors), None, dtype=object)
+    sizes = np.array([0 if v is None else len(v) for v in vectors], dtype=int)
+    for size in set(sizes[sizes > 0].tolist()):
+        rows = np.flatnonzero(sizes == size)
+        x = _stack(vectors.iloc[rows])
+        usable = np.isfinite(x).all(axis=1) & (x != 0).any(axis=1)
+        x = x[usable] / np.abs(x[usable]).max(axis=1, keepdims=True)  # keeps the squares of huge and tiny values in range
+        x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype("<f4")
+        found[rows[usable]] = [row.tobytes() for row in x]
     return pd.Series(found, dtype=object)
 
 
-def _matrix(units) -> np.ndarray:
-    return np.frombuffer(b"".join(units), dtype="<f4").reshape(len(units), -1)
+def _matrix(units, dtype: str = "<f4") -> np.ndarray:
+    return np.frombuffer(b"".join(units), dtype=dtype).reshape(len(units), -1)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray) -> pd.DataFrame:
-    """The nearest few of each row of a table of scores between the same vectors."""
-    np.fill_diagonal(scores, -np.inf)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"node": np.repeat(ids, k), "near": ids[near.ravel()], "score": np.take_along_axis(scores, near, axis=1).ravel().astype(float)})
+def _halves(units: pd.Series) -> pd.Series:
+    return pd.Series([row.tobytes() for row in _matrix(units).astype("<f2")] if len(units) else [], dtype=object)
 
 
 def _cells(bits: int):
@@ -64,86 +70,176 @@ def _cells(bits: int):
 
 
 def _within_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nearest vectors of each one among those of its cell."""
     for rows in whole_groups(batches, ["cell", "part"]):
         for _, cell in rows.groupby(["cell", "part"], sort=False):
-            if len(cell) > 1:
-                x = _matrix(cell["unit"])
-                yield _best(cell["id"].to_numpy(), x @ x.T)
-
-
-def _introduce(ids: pd.Series, units: pd.Series) -> pd.Series:
-    found = []
-    for who, what in zip(ids, units, strict=True):
-        x = _matrix(what)
-        best = _best(np.asarray(who), x @ x.T) if len(who) > 1 else None
-        found.append([] if best is None else best.to_dict("records"))
-    return pd.Series(found)
-
-
-def _nearest(edges: DataFrame, by: str, n: int) -> DataFrame:
-    order = Window.partitionBy(by).orderBy(F.desc("score"), "near" if by == "node" else "node")
-    return edges.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place")
+            ids, x = cell["id"].to_numpy(), _matrix(cell["unit"])
+            k = min(NEIGHBOURS, len(ids) - 1)
+            for first in range(0, len(ids) if k else 0, ROWS_AT_ONCE):
+                scores = x[first : first + ROWS_AT_ONCE] @ x.T
+                at = np.arange(len(scores))
+                scores[at, first + at] = -np.inf
+                near = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                yield pd.DataFrame({"node": ids[first + at], "near": list(ids[near]), "score": list(np.take_along_axis(scores, near, axis=1))})
+
+
+def _nearest_of_lists(nears: pd.Series, scores: pd.Series) -> pd.DataFrame:
+    """Each row's nearest few different vectors, nearest first."""
+    row = np.repeat(np.arange(len(nears)), [len(x) for x in nears])
+    near, score = (np.concatenate([np.zeros(0, kind), *lists]).astype(kind) for kind, lists in (("i8", nears), ("f4", scores)))
+    order = np.lexsort((-score, near, row))
+    row, near, score = row[order], near[order], score[order]
+    new = np.ones(len(row), dtype=bool)
+    new[1:] = (row[1:] != row[:-1]) | (near[1:] != near[:-1])
+    row, near, score = row[new], near[new], score[new]
+    order = np.lexsort((near, -score, row))
+    place = np.arange(len(row)) - np.searchsorted(row, row)
+    order = order[place < NEIGHBOURS]
+    ends = np.searchsorted(row[order], np.arange(1, len(nears)))
+    if not len(nears):
+        return pd.DataFrame({"near": [], "score": []}, dtype=object)
+    return pd.DataFrame({"near": np.split(near[order], ends), "score": np.split(score[order], ends)})
+
+
+def _introduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pairs of vectors of one circle that are nearer than the farthest neighbour of the first."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            rows = batch.iloc[first : first + ROWS_AT_ONCE]
+            sizes = np.array([len(x) for x in rows["ids"]])
+            filled = np.arange(sizes.max()) < sizes[:, None]
+            ids, bars = np.zeros(filled.shape, "i8"), np.full(filled.shape, np.inf, "f4")
+            ids[filled], bars[filled] = np.concatenate(rows["ids"].tolist()), np.concatenate(rows["bars"].tolist())
+            units = _matrix(np.concatenate(rows["halves"].tolist()), "<f2")
+            x = np.zeros((*filled.shape, units.shape[1]), "f4")
+            x[filled] = units
+            scores = x @ x.transpose(0, 2, 1)
+            better = (scores > bars[:, :, None]) & filled[:, None, :] & (ids[:, :, None] != ids[:, None, :])
+            circle, one, other = np.nonzero(better)
+            yield pd.DataFrame({"node": ids[circle, one], "near": ids[circle, other], "score": scores[better].round(5)})
+
+
+def _lists(rows: DataFrame) -> DataFrame:
+    """One row per node with its nearest neighbours, from rows that hold lists of them."""
+    both = rows.groupBy("node").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("near", "score")])
+    return both.select("node", F.pandas_udf(_nearest_of_lists, "near array<long>, score array<float>")("near", "score").alias("list")).select("node", "list.*")
+
+
+def _known_to(graph: DataFrame, n: int) -> DataFrame:
+    """The ``n`` nearest vectors (``id``) that have a vector (``of``) in their lists."""
+    edges = graph.select(F.col("node").alias("id"), F.inline(F.arrays_zip(F.col("near").alias("of"), F.col("score").alias("score"))))
+    order = Window.partitionBy("of").orderBy(F.desc("score"), "id")
+    return edges.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).select("of", "id")
 
 
 def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """The graph ``node``, ``near``, ``score`` of a table of different unit vectors (``id``, ``unit``)."""
+    """The nearest neighbours ``near`` of each ``node``, with ``score``, of a table of different unit vectors (``id``, ``unit``)."""
     n = vectors.count()
     bits = int(np.ceil(np.log2(max(1, n / CELL_ROWS))))  # few vectors share one cell, so all of them meet
     anywhere = -1 - F.pmod(F.xxhash64(F.lit("anywhere"), "id"), F.lit(max(1, n // CELL_ROWS)))
-    cells = vectors.select("id", "unit", F.explode(F.concat(_cells(bits)("unit"), F.array(anywhere))).alias("cell"))
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"))
-    dealt = cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    cells = F.concat(_cells(bits)("unit"), F.array(anywhere)) if bits else F.array(anywhere)
+    in_cells = vectors.select("id", "unit", F.explode(cells).alias("cell"))
+    sizes = in_cells.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("parts"))
+    dealt = in_cells.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     dealt = dealt.select("id", "unit", "cell", "part").repartition("cell", "part").sortWithinPartitions("cell", "part")
-    graph = stored(_nearest(dealt.mapInPandas(_within_cells, "node long, near long, score double").distinct(), "node", NEIGHBOURS), "graph")
-    introduce = F.pandas_udf(_introduce, "array<struct<node:long,near:long,score:double>>")
-    for _ in range(ROUNDS):
-        known_to = _nearest(graph, "near", NEIGHBOURS).select(F.col("near").alias("of"), F.col("node").alias("id"))
-        circle = graph.select(F.col("node").alias("of"), F.col("near").alias("id")).union(known_to).distinct().join(vectors, "id")
-        met = circle.groupBy("of").agg(F.collect_list(F.struct("id", "unit")).alias("c"))
-        pairs = met.select(F.inline(introduce("c.id", "c.unit")))
-        # scores of the same pair can differ in the last bits with the order of a sum
-        merged = graph.withColumn("old", F.lit(1)).union(pairs.withColumn("old", F.lit(0))).groupBy("node", "near").agg(F.max("score").alias("score"), F.max("old").alias("old"))
-        graph = stored(_nearest(merged, "node", NEIGHBOURS), "graph")
-        if graph.agg(F.coalesce(F.avg(1 - F.col("old")), F.lit(0.0))).first()[0] < SETTLED:
+    graph = stored(_lists(dealt.mapInPandas(_within_cells, "node long, near array<long>, score array<float>")), "graph")
+    for _ in range(ROUNDS if bits else 0):
+        bar = F.when(F.size("score") == NEIGHBOURS, F.element_at("score", -1)).otherwise(F.lit(-2.0)).cast("float")
+        members = vectors.select("id", F.pandas_udf(_halves, "binary")("unit").alias("half")).join(graph.select(F.col("node").alias("id"), bar.alias("bar")), "id")
+        circles = graph.select(F.col("node").alias("of"), F.explode(F.slice("near", 1, CIRCLE)).alias("id")).union(_known_to(graph, CIRCLE)).distinct()
+        met = circles.join(members, "id").groupBy("of").agg(F.collect_list(F.struct("id", "half", "bar")).alias("c"))
+        met = met.select(F.col("c.id").alias("ids"), F.col("c.half").alias("halves"), F.col("c.bar").alias("bars"))
+        pairs = met.mapInPandas(_introduce, "node long, near long, score float")
+        order = Window.partitionBy("node").orderBy(F.desc("score"), "near")
+        pairs = pairs.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= NEIGHBOURS)
+        merged = _lists(graph.select("node", "near", "score").union(pairs.select("node", F.array("near"), F.array("score"))))
+        before = graph.select("node", F.col("near").alias("old"))
+        graph = stored(merged.join(before, "node").select("node", "near", "score", F.size(F.array_except("near", "old")).alias("fresh")), "graph")
+        if graph.agg(F.sum("fresh") / F.sum(F.size("near"))).first()[0] < SETTLED:
             break
-        graph = graph.drop("old")
     return graph.select("node", "near", "score")
 
 
-def _dot(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series(np.einsum("ij,ij->i", _matrix(a), _matrix(b)).astype(float)) if len(a) else pd.Series([], dtype=float)
+def _block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    return (mix(ids.astype("i8").view("u8")) % np.uint64(blocks)).astype("i8")
+
+
+def _questions(blocks: int):
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """What each query wants to know, one row for each block that it visits."""
+        for batch in batches:
+            for query, unit, scores, wanted in zip(batch["query"], batch["unit"], batch["scores"], batch["wanted"], strict=True):
+                block = _block_of(wanted, blocks)
+                order = np.argsort(block, kind="stable")
+                visited, first = np.unique(block[order], return_index=True)
+                bar = scores[-1] if len(scores) == BEAM else -2.0
+                yield pd.DataFrame({"query": query, "unit": unit, "bar": bar, "block": visited, "wanted": np.split(wanted[order], first[1:])})
+
+    return ask
+
+
+def _answers(questions: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
+    """The wanted vectors that are near enough to enter a query's beam, with their links."""
+    found = []
+    if len(questions) and len(nodes):
+        order = np.argsort(nodes["id"].to_numpy())
+        ids, x, links = nodes["id"].to_numpy()[order], _matrix(nodes["unit"])[order], nodes["links"].to_numpy()[order]
+        for query, unit, bar, wanted in zip(questions["query"], _matrix(questions["unit"]), questions["bar"], questions["wanted"], strict=True):
+            at = np.searchsorted(ids, wanted)
+            scores = (x[at] * unit).sum(axis=1)  # the same sum for a pair each time, unlike a matrix product
+            near = scores > bar
+            found.append((np.full(near.sum(), query), ids[at[near]], scores[near], links[at[near]]))
+    names = ["query", "id", "score", "links"]
+    if not found:
+        return pd.DataFrame(columns=names, dtype=object)
+    return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+
+def _advance(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the nearest vectors of each query, and want the links of those that are new among them."""
+    for batch in batches:
+        rows = []
+        for query, unit, ids, scores, new, new_scores, links in batch.itertuples(index=False):
+            wanted = np.zeros(0, "i8")
+            if new is not None:
+                held, ids, scores = len(ids), np.concatenate([ids, new]), np.concatenate([scores, new_scores])
+                best = np.lexsort((ids, -scores))[:BEAM]
+                wanted = np.setdiff1d(np.concatenate([wanted, *[links[i - held] for i in best if i >= held]]), ids[best])
+                ids, scores = ids[best], scores[best]
+            rows.append((query, unit, ids, scores, wanted))
+        yield pd.DataFrame(rows, columns=["query", "unit", "ids", "scores", "wanted"])
 
 
 def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame) -> DataFrame:
     """Walk the graph from each query (``node``, one of its vectors); returns ``query``, ``id`` and ``score``."""
-    both = graph.select("node", "near").union(graph.select("near", "node")).distinct()
-    links = stored(both, "links")
-    dot = F.pandas_udf(_dot, "double")
-    start = queries.select(F.col("node").alias("query"), F.col("node").alias("id"), F.lit(1.0).alias("score"), F.lit(False).alias("seen"))
-    entries = vectors.orderBy(F.xxhash64(F.lit("entry"), "id"), "id").limit(ENTRIES).select("id", F.col("unit").alias("entry_unit"))
-    asking = queries.select(F.col("node").alias("query")).join(vectors.withColumnRenamed("id", "query"), "query")
-    entered = asking.join(F.broadcast(entries), F.col("query") != F.col("id"))
-    beam = stored(start.union(entered.select("query", "id", dot("entry_unit", "unit"), F.lit(False))), "beam")
-    of_query = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    while True:
-        open_first = Window.partitionBy("query", "seen").orderBy(F.desc("score"), "id")
-        ranked = beam.withColumn("step", ~F.col("seen") & (F.row_number().over(open_first) <= STEPS_AT_ONCE))
-        beyond = ranked.where("step").join(links, F.col("id") == F.col("node")).select("query", F.col("near").alias("id")).distinct()
-        beyond = beyond.join(beam.select("query", "id"), ["query", "id"], "left_anti").join(vectors, "id")
-        from_query = vectors.select(F.col("id").alias("query"), F.col("unit").alias("query_unit"))
-        scored = beyond.join(from_query, "query").select("query", "id", dot("unit", "query_unit").alias("score"), F.lit(False).alias("seen"))
-        merged = ranked.select("query", "id", "score", (F.col("seen") | F.col("step")).alias("seen")).union(scored)
-        beam = stored(merged.withColumn("place", F.row_number().over(of_query)).where(F.col("place") <= BEAM).drop("place"), "beam")
-        if not beam.where(~F.col("seen")).limit(1).count():
-            return beam.select("query", "id", "score")
+    spark, blocks = vectors.sparkSession, max(1, vectors.count() // CELL_ROWS)
+    known = _known_to(graph, NEIGHBOURS).groupBy("of").agg(F.collect_list("id").alias("known"))
+    nothing = F.array().cast("array<long>")
+    links = F.array_union(F.coalesce("near", nothing), F.coalesce("known", nothing)).alias("links")
+    nodes = vectors.join(graph, F.col("id") == F.col("node"), "left").join(known, F.col("id") == F.col("of"), "left").select("id", "unit", links)
+    block = F.pandas_udf(lambda ids: pd.Series(_block_of(ids.to_numpy(), blocks)), "long")
+    # kept in place, so only questions and answers travel in each round
+    nodes = stored(nodes, "links").withColumn("block", block("id")).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").persist()
+    start = queries.join(nodes, F.col("node") == F.col("id"))
+    walk = stored(start.select(F.col("id").alias("query"), "unit", F.array("id").alias("ids"), F.array(F.lit(1.0).cast("float")).alias("scores"), F.col("links").alias("wanted")), "walk")
+    while walk.where(F.size("wanted") > 0).limit(1).count():
+        asked = walk.where(F.size("wanted") > 0).mapInPandas(_questions(blocks), "query long, unit binary, bar float, block long, wanted array<long>")
+        answers = asked.groupBy("block").cogroup(nodes.groupBy("block")).applyInPandas(_answers, "query long, id long, score float, links array<long>")
+        new = answers.groupBy("query").agg(F.collect_list(F.struct("id", "score", "links")).alias("new"))
+        told = walk.drop("wanted").join(new, "query", "left").select("query", "unit", "ids", "scores", "new.id", "new.score", "new.links")
+        walk = stored(told.mapInPandas(_advance, "query long, unit binary, ids array<long>, scores array<float>, wanted array<long>"), "walk")
+    nodes.unpersist()
+    return walk.select("query", F.inline(F.arrays_zip(F.col("ids").alias("id"), F.col("scores").alias("score"))))
 
 
 def cosine(a: Column, b: Column) -> Column:
     """The cosine of two vectors in double precision."""
 
     def of(left: pd.Series, right: pd.Series) -> pd.Series:
-        pairs = ((np.asarray(x, dtype=np.float64), np.asarray(y, dtype=np.float64)) for x, y in zip(left, right, strict=True))
-        return pd.Series([float(x @ y / (np.linalg.norm(x) * np.linalg.norm(y))) for x, y in pairs], dtype=float)
+        if not len(left):
+            return pd.Series([], dtype=float)
+        x, y = _stack(left), _stack(right)
+        return pd.Series(np.einsum("ij,ij->i", x, y) / (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)))
 
     return F.pandas_udf(of, "double")(a, b)
 

@@ -98,6 +98,16 @@ def test_neighbours_reach_the_recall_of_brute_force(table):
     assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == 0] == [100, 101, 102, 103, 104]
 
 
+def test_neighbours_across_many_cells(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 128)  # so that the graph needs rounds and the search several blocks
+    monkeypatch.setattr(neighbours, "CUTS", 2)
+    made = np.random.Generator(np.random.PCG64(5)).standard_normal((3000, 16))
+    found = neighbours.nearest_neighbours(table([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    nearest = {(q, int(i)) for q in range(0, 3000, 50) for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found) == 300 and len({(r["query_id"], r["vec_id"]) for r in found} & nearest) >= 0.9 * 300
+
+
 def test_neighbours_of_vectors_far_from_all_others(table):
     source = np.random.Generator(np.random.PCG64(3))
     made = np.array([1.0] + [0.0] * 15) + 0.01 * source.standard_normal((1500, 16))  # one tight cluster
