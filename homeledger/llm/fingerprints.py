@@ -1,10 +1,11 @@
-"""Fingerprints of whole texts by weighted sampling.
-
-The terms of a text are its five-word shingles, weighted by how often they occur. The first, second and every further
-occurrence of a term count as elements of their own, so a term of weight 3 has three chances to win. For each of the
-fingerprint's places every element draws a value that depends on it and the place alone, and the smallest wins; the
-place holds a hash of the winner. Two texts agree in a place with a probability equal to their generalised Jaccard
-similarity, the sum of the smaller weights over the sum of the larger ones.
+"""Fingerprints of whole texts by consistent weighted sampling.
+
+The terms of a text are its five-word shingles, weighted by how often they occur. For each of the fingerprint's places
+every term draws a step ``r`` and a cost ``c`` from a gamma distribution of shape 2, and a shift ``b`` between 0 and 1;
+the draws depend on the term and the place alone. The logarithm of the weight is rounded down to a grid with that step
+and shift, and the term whose cost is least for its rounded weight wins. The place holds a hash of the winner and its
+grid line. Two texts agree in a place with a probability equal to their generalised Jaccard similarity, the sum of the
+smaller weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -19,28 +20,45 @@ from pyspark.sql import functions as F
 from homeledger.llm.words import mix, shingles
 
 PLACES = 64
-ELEMENTS_AT_ONCE = 4096
+TERMS_AT_ONCE = 256
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, np.ndarray]:
-    """Per place: what an element is combined with and multiplied by. No two elements draw the same value."""
-    values = mix(np.arange(1, 2 * PLACES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)).reshape(2, PLACES, 1)
-    return values[0], values[1] | np.uint64(1)
+def _salts() -> np.ndarray:
+    return mix(np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[:, None]
+
+
+def _uniform(bits: np.ndarray) -> np.ndarray:
+    """Numbers above 0 and below 1 from the lower 32 bits of each value."""
+    return (bits.astype(np.uint32) >> np.uint32(9)).astype(np.float32) * np.float32(2**-23) + np.float32(2**-24)
+
+
+def _gamma(bits: np.ndarray) -> np.ndarray:
+    """Draws from the gamma distribution of shape 2: the sum of two exponential ones."""
+    return -np.log(_uniform(bits) * _uniform(bits >> np.uint64(32)))
 
 
 def sample(terms: np.ndarray) -> np.ndarray:
     """The 16-bit samples of a text, given the hashes of its terms with repeats."""
-    salt, factor = _draws()
-    terms, at = np.sort(terms), np.arange(len(terms))
-    new = np.concatenate([[True], terms[1:] != terms[:-1]])
-    occurrence = (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
-    elements = mix(terms + occurrence * np.uint64(0x9E3779B97F4A7C15))
-    best = np.full(PLACES, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for first in range(0, len(elements), ELEMENTS_AT_ONCE):
-        drawn = (elements[first : first + ELEMENTS_AT_ONCE] ^ salt) * factor
-        best = np.minimum(best, drawn.min(axis=1))
-    return (mix(best + np.arange(PLACES, dtype=np.uint64)) >> np.uint64(48)).astype(">u2")
+    terms, weights = np.unique(terms, return_counts=True)
+    logs, place = np.log(weights).astype(np.float32), np.arange(PLACES)
+    least, winner, line = np.full(PLACES, np.inf, np.float32), np.zeros(PLACES, np.uint64), np.zeros(PLACES, np.float32)
+    for first in range(0, len(terms), TERMS_AT_ONCE):
+        some = terms[first : first + TERMS_AT_ONCE]
+        bits = mix(some ^ _salts())
+        r = _gamma(bits)
+        bits *= np.uint64(0x9E3779B97F4A7C15)
+        bits ^= bits >> np.uint64(29)
+        bits *= np.uint64(0xBF58476D1CE4E5B9)
+        c = _gamma(bits ^ (bits >> np.uint64(32)))
+        b = _uniform((bits * np.uint64(0x94D049BB133111EB)) >> np.uint64(32))
+        lines = np.floor(logs[first : first + TERMS_AT_ONCE] / r + b)
+        cost = np.log(c) - r * (lines - b + np.float32(1))
+        best = cost.argmin(axis=1)
+        won = cost[place, best] < least
+        least[won], winner[won], line[won] = cost[place, best][won], some[best][won], lines[place, best][won]
+    drawn = winner + line.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (mix(drawn + place.astype(np.uint64)) >> np.uint64(48)).astype(">u2")
 
 
 def _fingerprints(texts: pd.Series) -> pd.Series:

@@ -78,6 +78,16 @@ def test_fingerprints_of_long_texts_with_repeats():
     assert np.mean(agree) == pytest.approx(10000 / 42000, abs=0.06)
 
 
+@pytest.mark.parametrize(("common", "left", "right", "own"), [(50, 1, 1, 20), (100, 5, 2, 10), (30, 1, 9, 0), (1, 3, 40, 0)])
+def test_samples_agree_as_often_as_the_weights(common, left, right, own):
+    source = np.random.Generator(np.random.PCG64(9))
+    agree = []
+    for _ in range(150):
+        terms, a, b = (source.integers(0, 1 << 64, n, dtype=np.uint64) for n in (common, own, own))
+        agree.append((fingerprints.sample(np.append(np.repeat(terms, left), a)) == fingerprints.sample(np.append(np.repeat(terms, right), b))).mean())
+    assert np.mean(agree) == pytest.approx(common * min(left, right) / (common * max(left, right) + 2 * own), abs=0.025)
+
+
 def test_fingerprints_of_odd_texts(table):
     prints = [r[0] for r in table([(None,), ("",), (" ",)], "text string").select(fingerprints.fingerprint(F.col("text"))).collect()]
     assert prints == ["", "", ""]
