@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.operators import listings
+from homeledger.operators import comparables, listings
 from homeledger.plans.common import residential_extract
+from homeledger.plans.quality import flag_predicates_sql
 from homeledger.plans.sqlparts import date_sql, residential_sql
 from homeledger.schema import LISTING, SOLD
 from homeledger.sources.tables import read_extract
@@ -102,3 +103,35 @@ SELECT CountyOrParish, CAST(year AS INTEGER) AS year, office, list_sides, buyer_
        100 * volume / sum(volume) OVER (PARTITION BY CountyOrParish, year) AS share_pct,
        CAST(rank() OVER (PARTITION BY CountyOrParish, year ORDER BY volume DESC) AS INTEGER) AS market_rank
 FROM offices"""
+
+
+def comparable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every active home on the market, the nearest similar sales of the last year and the price they suggest."""
+    current = listings.current_listings(residential_extract(spark, base_dir, LISTING), ("LivingArea", "Latitude", "Longitude"))
+    sales = comparables.recent_sales(residential_extract(spark, base_dir, SOLD), read_extract(spark, base_dir, SOLD))
+    return comparables.comparable_sales(current.where("StandardStatus = 'Active'"), sales)
+
+
+_UNFLAGGED = " AND ".join(f"NOT coalesce({predicate}, false)" for predicate in flag_predicates_sql().values())
+
+COMPARABLE_SALES_SQL = f"""
+WITH subjects AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ListingKey ORDER BY source_file DESC NULLS LAST, status_date DESC NULLS LAST,
+                                              StandardStatus DESC NULLS LAST, ListPrice DESC NULLS LAST, CountyOrParish DESC NULLS LAST,
+                                              LivingArea DESC NULLS LAST, Latitude DESC NULLS LAST, Longitude DESC NULLS LAST) AS place FROM ({_DAYS}))
+  WHERE place = 1 AND StandardStatus = 'Active'),
+newest AS (SELECT max(strptime(nullif(regexp_extract(source_file, '[0-9]{{4}}_[0-9]{{2}}'), ''), '%Y_%m'))::DATE AS m FROM sold_extract),
+sales AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ListingKey ORDER BY day DESC, ClosePrice DESC, LivingArea DESC, Latitude DESC, Longitude DESC) AS place
+                 FROM (SELECT *, {date_sql('CloseDate')}::DATE AS day FROM {residential_sql('sold_extract')} WHERE {_UNFLAGGED}), newest
+                 WHERE ClosePrice IS NOT NULL AND LivingArea IS NOT NULL AND day <= last_day(m) AND day >= m - INTERVAL 11 MONTH) WHERE place = 1),
+pairs AS (
+  SELECT a.ListingKey, a.LivingArea AS area, s.ListingKey AS sale_key, s.day AS close_date, s.ClosePrice AS close_price, s.ClosePrice / s.LivingArea AS per_area,
+         2 * 6371 * asin(sqrt(pow(sin(radians(s.Latitude - a.Latitude) / 2), 2)
+                              + cos(radians(a.Latitude)) * cos(radians(s.Latitude)) * pow(sin(radians(s.Longitude - a.Longitude) / 2), 2))) AS distance_km
+  FROM subjects a JOIN sales s ON a.ListingKey <> s.ListingKey AND 5 * abs(s.LivingArea - a.LivingArea) <= a.LivingArea
+                              AND abs(s.Latitude - a.Latitude) < 0.1),
+nearest AS (SELECT *, row_number() OVER (PARTITION BY ListingKey ORDER BY distance_km, sale_key) AS position FROM pairs WHERE distance_km <= 10)
+SELECT ListingKey, CAST(position AS INTEGER) AS position, sale_key, distance_km, close_date, close_price,
+       area * median(per_area) OVER (PARTITION BY ListingKey) AS estimated_price
+FROM nearest WHERE position <= 10"""
