@@ -15,10 +15,12 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ WORDS_KEPT = 1_000_000
 LONGEST_KEPT = 64
 #: Letters whose lower case depends on the letters around them or is more than one character.
 ODD_CASE = re.compile("[\u03a3\u0130]")
+#: Those letters, and characters that str.split takes for white space but tokenizers don't.
+ODD_CASE_OR_SPACE = "\u03a3\u0130\x1c\x1d\x1e\x1f"
 #: Characters that are never one token with the letters before them, nor the end of a special token.
 PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 
@@ -62,6 +66,20 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: str):
+    """The tokenizer of a definition, and its special tokens in lower case; a worker loads it once for all its tasks."""
+    from tokenizers import Tokenizer
+
+    content = json.loads(definition)
+    if content["model"].get("end_of_word_suffix") is None:
+        raise ValueError("only tokenizers that mark the ends of words can be used")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, [t["content"].lower() for t in content["added_tokens"]]
+
+
 class WordIds(dict):
     """The ids of single words as bytes, from a tokenizer that lower-cases and drops white space.
 
@@ -69,22 +87,24 @@ class WordIds(dict):
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
-        if json.loads(definition)["model"].get("end_of_word_suffix") is None:
-            raise ValueError("only tokenizers that mark the ends of words can be used")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, special = load_tokenizer(definition)
+        self.pieces = self.tokenizer.model.tokenize
+        self.apart = [*ODD_CASE_OR_SPACE, *special]
         self.character_of_byte = {byte: character for character, byte in byte_of_character().items()}
 
+    def of_text(self, text: str) -> bytes:
+        """The ids of a whole text, which is lower-cased and split at once where that can't change them."""
+        lower = text.lower()
+        simple = is_normalized("NFC", text) and is_normalized("NFC", lower) and not any(x in text or x in lower for x in self.apart)
+        return b"".join(map(self.__getitem__, lower.split() if simple else WORD.findall(text)))
+
     def __missing__(self, word: str) -> bytes:
-        if ODD_CASE.search(word):
+        lower = word.lower()
+        if lower != word and ODD_CASE.search(word):
             ids = self.encode(word)
         elif word.isalpha() and is_normalized("NFC", word):
-            lower = word.lower()
-            ids = self[lower] if lower != word else array("I", [t.id for t in self.tokenizer.model.tokenize(self.as_bytes(word))]).tobytes()
+            ids = self[lower] if lower != word else array("I", [t.id for t in self.pieces(self.as_bytes(word))]).tobytes()
         elif (letters := word.rstrip(PUNCTUATION)) != word and letters.isalpha():
             ids = self[letters] + self[word[len(letters) :]]
         else:
@@ -103,33 +123,50 @@ class WordIds(dict):
         return word if word.isascii() else word.encode().decode("latin-1").translate(self.character_of_byte)
 
 
-def _encode(definition: str, end_id: int | None):
+def id_type(definition: str, end_id: int | None) -> str:
+    """The narrowest type of unsigned integers that holds every id of a tokenizer; most need half of 32 bits."""
+    content = json.loads(definition)
+    known = [*content["model"]["vocab"].values(), *(t["id"] for t in content["added_tokens"]), end_id or 0]
+    return np.min_scalar_type(max(known)).newbyteorder("<").str
+
+
+def _encode(definition: str, end_id: int | None, dtype: str):
     end = b"" if end_id is None else np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = WordIds(definition)
         for texts in batches:
-            yield pd.Series([b"".join(map(ids.__getitem__, WORD.findall(text or ""))) + end for text in texts], dtype=object)
+            yield pd.Series([np.frombuffer(ids.of_text(text or "") + end, dtype="<u4").astype(dtype).tobytes() for text in texts], dtype=object)
 
     return F.pandas_udf(encode, "binary")
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype="<u4"), minlength=len(total))
-        found[: len(total)] += total
-        total = found
-    seen = np.flatnonzero(total)
-    yield pd.DataFrame({"id": seen, "count": total[seen]})
+def _count(dtype: str):
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            found = np.bincount(np.frombuffer(b"".join(batch["ids"]), dtype=dtype), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"id": seen, "count": total[seen]})
+
+    return count
+
 
+def _pack_in_order(rank_of: np.ndarray, dtype: str):
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, first = TaskContext.get().partitionId(), 0
+        for batch in batches:
+            ids = [np.frombuffer(x.as_buffer(), dtype=dtype) for x in batch["ids"]]
+            counts = np.array([len(x) for x in ids], dtype=np.int64)
+            starts = first + np.cumsum(counts) - counts
+            first += int(counts.sum())
+            control, data = zip(*[pack(rank_of[x]) for x in ids], strict=True) if ids else ((), ())
+            columns = [batch["key"], pa.array(counts), pa.array(control, pa.binary()), pa.array(data, pa.binary()), pa.array([file] * len(ids), pa.int32()), pa.array(starts)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n_tokens", "control", "data", "file", "first"])
 
-def _number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    file, first = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        ends = first + batch["n_tokens"].cumsum()
-        yield batch.assign(file=file, first=ends - batch["n_tokens"])
-        first = int(ends.iloc[-1]) if len(ends) else first
+    return packed
 
 
 def write_token_files(df: DataFrame, path: str, definition: str, end_id: int | None = None, key: str = "doc_id", text: str = "text") -> None:
@@ -138,27 +175,20 @@ def write_token_files(df: DataFrame, path: str, definition: str, end_id: int | N
     ``definition`` is the content of a tokenizer file; ``end_id`` is put after the ids of every text. A missing text has
     no other ids. Rows without a key come first. Rows that share a key are all written, in no set order.
     """
-    ids = df.select(F.col(f"`{key}`").alias("key"), _encode(definition, end_id)(F.col(f"`{text}`")).alias("ids"))
+    dtype = id_type(definition, end_id)
+    ids = df.select(F.col(f"`{key}`").alias("key"), _encode(definition, end_id, dtype)(F.col(f"`{text}`")).alias("ids"))
     ids = stored(ids, "token_ids", compression="zstd")
     # at most one row for each id that the tokenizer knows
-    counts = ids.select("ids").mapInPandas(_count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
+    counts = ids.select("ids").mapInPandas(_count(dtype), "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
     by_rank = [r["id"] for r in counts.orderBy(F.desc("count"), "id").collect()]
     df.sparkSession.createDataFrame(list(enumerate(by_rank)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_rank, default=0) + 1, dtype="<u4")
     rank_of[by_rank] = np.arange(len(by_rank))
 
-    def packed(ids: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([pack(rank_of[np.frombuffer(x, dtype="<u4")]) for x in ids], columns=["control", "data"])
-
-    texts = (
-        ids.withColumn("packed", F.pandas_udf(packed, "control binary, data binary")("ids"))
-        .select("key", F.monotonically_increasing_id().alias("row"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "packed.*")
-        .repartitionByRange("key", "row")
-        .sortWithinPartitions("key", "row")
-        .drop("row")
-    )
+    # Spark reads the rows twice to find the ranges of keys, so they are packed only after that
+    texts = ids.withColumn("row", F.monotonically_increasing_id()).repartitionByRange("key", "row").sortWithinPartitions("key", "row").drop("row")
     schema = f"key {ids.schema['key'].dataType.simpleString()}, n_tokens long, control binary, data binary, file int, first long"
-    texts.mapInPandas(_number, schema).write.option("compression", "zstd").parquet(f"{path}/texts")
+    texts.mapInArrow(_pack_in_order(rank_of, dtype), schema).write.option("compression", "zstd").parquet(f"{path}/texts")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

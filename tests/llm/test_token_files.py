@@ -37,6 +37,28 @@ def test_words_are_encoded_as_the_library_does(library):
         assert np.frombuffer(found, dtype="<u4").tolist() == library(text), repr(text)
 
 
+def test_whole_texts_are_encoded_as_the_library_does(library):
+    pick = random.Random(3)
+    parts = ["The", "CAT", "ΣΑΣ", "é", "É", "J\u030c", "DON'T", "42", ",", "...", "<|ENDOFTEXT|>", "<|endoftext|>", "İ", "\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u2028",
+             "\u3000", "\u180e", "\u200b", "東京", "🙂", "ẞ", "한글", "\u0301", "ǅ", "\n", "\t"]
+    ids = token_files.WordIds(token_files.word_tokenizer())
+    for _ in range(3000):
+        text = "".join(part + pick.choice(["", " "]) for part in pick.choices(parts, k=pick.randint(1, 6)))
+        assert np.frombuffer(ids.of_text(text), dtype="<u4").tolist() == library(text), repr(text)
+
+
+def test_a_word_is_encoded_once_for_all_its_capitals():
+    ids = token_files.WordIds(token_files.word_tokenizer())
+    ids.of_text("Some words, SOME Words, some words,")
+    assert sorted(ids) == [",", "some", "words", "words,"]
+
+
+def test_large_keys_stay_exact_beside_a_missing_one(spark, table):
+    path = new_run_dir(spark, "test_token_files")
+    token_files.write_token_files(table([(2**60 + 1, "a"), (None, "b")], "doc_id long, text string").coalesce(1), path, token_files.word_tokenizer())
+    assert {r["key"] for r in token_files.read_token_files(spark, path).collect()} == {2**60 + 1, None}
+
+
 def test_files_hold_every_text_in_order(spark, table, library):
     texts = [None, "", " ", "Some words, some more words.", "a " * 5000, "naïve café 🙂"]
     rows = [(i * 7 % 41, texts[i % 6]) for i in range(40)] + [(3, "again"), (3, "again"), (None, "no id")]
