@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homeledger.operators.filters import residential
-from homeledger.sources.csv import list_files, scan_files
+from homeledger.sources.csv import list_files, scan_files, source_name
 from homeledger.sources.sinks import path_exists
 from homeledger.sources.tables import apply_layout
 
@@ -83,7 +83,7 @@ def ingest_new_csv_files(
     header, typed by ``layout`` and committed as in ``ingest_new_files``.
     """
     done = {r[0] for r in done_files(spark, manifest_dir).collect()}
-    new_paths = [p for p in list_files(spark, landing_dir, pattern) if p.rsplit("/", 1)[-1] not in done]
+    new_paths = [p for p in list_files(spark, landing_dir, pattern) if source_name(p) not in done]
     if not new_paths:
         return []
     landed = apply_layout(scan_files(spark, new_paths), layout)

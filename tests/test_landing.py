@@ -110,3 +110,20 @@ def test_rows_are_counted_per_file(spark, scratch):
     assert {tuple(r) for r in files.collect()} == {("sold_2024_01.csv", 2, 0), ("sold_2024_02.csv", 2, 1)}
     landed = {r["ListingKey"]: r["ListingKeyNumeric"] for r in spark.read.parquet(f"{scratch}/sold_extract.parquet").collect()}
     assert landed == {"k1": 9007199254740993, "k2": None, "k3": 1, "k4": 2}
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_zipped_files_land_like_plain_ones(spark, scratch, multi_line):
+    import gzip
+
+    from homeledger.plans.landing import land_extract
+
+    # made-up sales; the second month is there both ways
+    for name, text in {"sold_2024_01.csv": "ListingKey,City\na,Yolo\nb,Napa,1\n", "sold_2024_02.csv": "City,ListingKey\nYolo,c\n"}.items():
+        with gzip.open(os.path.join(scratch, f"{name}.gz"), "wt", encoding="utf-8") as fh:
+            fh.write(text)
+    _write(scratch, "sold_2024_02.csv", "City,ListingKey\nYolo,c\n")
+    bad = land_extract(spark, scratch, SOLD, os.path.join(scratch, "landed"), multi_line)
+    assert [tuple(r) for r in bad.collect()] == [("sold_2024_01.csv", "b,Napa,1")]
+    rows = read_extract(spark, os.path.join(scratch, "landed"), SOLD).select("source_file", "ListingKey", "City").collect()
+    assert sorted(map(tuple, rows)) == [("sold_2024_01.csv", "a", "Yolo"), ("sold_2024_01.csv", "b", "Napa"), ("sold_2024_02.csv", "c", "Yolo")]
